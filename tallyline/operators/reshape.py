@@ -74,10 +74,14 @@ def residual(
     """Rest-of-country: the matching total row minus each part row.
 
     ``parts`` keeps all its rows (left join); a missing total gives NULL.
+    Keys compare null-safely, as grouping does.
     The join is an equi-join on ``on``; Spark's adaptive planner broadcasts
     the totals only when their measured size is small."""
-    t = totals.select(*on, *[F.col(c).alias(total_prefix + c) for c in cols])
-    joined = parts.join(t, list(on), "left")
+    t = totals.select(*[F.col(c).alias(total_prefix + "key_" + c) for c in on],
+                      *[F.col(c).alias(total_prefix + c) for c in cols])
+    # Null-safe keys: a NULL dimension matches the total with the same NULL.
+    cond = [parts[c].eqNullSafe(t[total_prefix + "key_" + c]) for c in on]
+    joined = parts.join(t, cond, "left").drop(*[total_prefix + "key_" + c for c in on])
     out = joined.withColumns({c: F.col(total_prefix + c) - F.col(c) for c in cols})
     if not keep_total:
         out = out.drop(*[total_prefix + c for c in cols])
