@@ -320,3 +320,11 @@ PORT_TRADE_GROWTH_SQL = CURRENT_CTE + _PORTS + """
 SELECT * FROM g WHERE seaport_growth IS NOT NULL AND airport_growth IS NOT NULL AND region_ports_growth IS NOT NULL
   AND rest_ports_growth IS NOT NULL AND all_ports_growth IS NOT NULL
 """
+
+TRAFFIC_ROLLING_MEAN_SQL = CURRENT_CTE + """
+SELECT service, resource_id, geo, label1, label2, measure, period, value,
+  CASE WHEN count(value) OVER w = 7 THEN round_even(avg(value) OVER w, 0) END AS avg_7
+FROM cur WHERE resource_id = 'TRF01'
+WINDOW w AS (PARTITION BY service, resource_id, geo, label1, label2, measure
+             ORDER BY period ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
