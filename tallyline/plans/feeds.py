@@ -124,17 +124,26 @@ def road_traffic_overlay(spark: SparkSession, root: str, base_year: int = 2019,
 
     Smoothing runs over the whole series first, so early January uses
     December of the year before."""
+    return road_traffic_overlay_of(_current(spark, root, ["TRF01"]), base_year, other_year)
+
+
+def road_traffic_overlay_of(cur: DataFrame, base_year: int = 2019, other_year: int = 2022) -> DataFrame:
+    """Traffic overlay from a current-observations frame."""
     keys = ["service", "geo", "label1", "label2"]
-    cur = _current(spark, root, ["TRF01"])
-    smooth = trailing_mean_rounded(cur, keys, out="smoothed")
+    smooth = trailing_mean_rounded(cur.where(F.col("resource_id") == "TRF01"), keys, out="smoothed")
     return year_overlay(smooth, keys, "period", "smoothed", base_year, other_year, "date", "v2019", "v2022")
 
 
 def border_arrivals_overlay(spark: SparkSession, root: str, base_year: int = 2019, other_year: int = 2022) -> DataFrame:
     """Daily border movements of the base year beside the later year, unsmoothed."""
+    return border_arrivals_overlay_of(_current(spark, root, ["ARR02"]), base_year, other_year)
+
+
+def border_arrivals_overlay_of(cur: DataFrame, base_year: int = 2019, other_year: int = 2022) -> DataFrame:
+    """Arrivals overlay from a current-observations frame."""
     keys = ["service", "geo", "measure"]
-    cur = _current(spark, root, ["ARR02"]).where(F.col("label1") == "Total")
-    return year_overlay(cur, keys, "period", "value", base_year, other_year, "date", "v2019", "v2022")
+    rows = cur.where((F.col("resource_id") == "ARR02") & (F.col("label1") == "Total"))
+    return year_overlay(rows, keys, "period", "value", base_year, other_year, "date", "v2019", "v2022")
 
 
 # --- residuals and headlines ----------------------------------------------------
@@ -344,7 +353,11 @@ RELIEF_SHARES = [0.395, 0.43, 0.49]
 
 def benefit_recipients(spark: SparkSession, root: str) -> DataFrame:
     """Weekly jobseeker recipients per area with a regional share of national income relief."""
-    cur = _current(spark, root, ["BEN03", "INC04"])
+    return benefit_recipients_of(_current(spark, root, ["BEN03", "INC04"]))
+
+
+def benefit_recipients_of(cur: DataFrame) -> DataFrame:
+    """Benefit table from a current-observations frame."""
     jobs = cur.where((F.col("resource_id") == "BEN03") & (F.col("label1") == "Jobseeker support")).select(
         "service", "geo", "period", F.coalesce(F.col("value"), F.lit(0.0)).alias("jobseekers")
     )
@@ -413,21 +426,32 @@ def _port_quarter_rows(cur: DataFrame) -> DataFrame:
     return quarters.withColumn("quarter", quarter_label("period"))
 
 
-def _port_current(spark: SparkSession, root: str) -> DataFrame:
-    return _current(spark, root, ["CRG01"]).where(F.col("period") >= F.lit("2006-04-01").cast("date"))
-
-
 def port_trade_levels(spark: SparkSession, root: str) -> DataFrame:
     """Rolling annual export and import values by port group at quarter ends."""
+    return port_trade_levels_of(_current(spark, root, ["CRG01"]))
+
+
+def _port_rows(cur: DataFrame) -> DataFrame:
+    since = (F.col("resource_id") == "CRG01") & (F.col("period") >= F.lit("2006-04-01").cast("date"))
+    return _port_quarter_rows(cur.where(since))
+
+
+def port_trade_levels_of(cur: DataFrame) -> DataFrame:
+    """Port levels from a current-observations frame."""
     rkeys = ["service", "direction", "region"]
-    q = _port_quarter_rows(_port_current(spark, root))
+    q = _port_rows(cur)
     return S.skip_rows(q, 4, rkeys, "period").select(*rkeys, "period", "quarter", *PORT_COLS)
 
 
 def port_trade_growth(spark: SparkSession, root: str) -> DataFrame:
     """Annual growth of rolling annual port values at quarter ends."""
+    return port_trade_growth_of(_current(spark, root, ["CRG01"]))
+
+
+def port_trade_growth_of(cur: DataFrame) -> DataFrame:
+    """Port growth from a current-observations frame."""
     rkeys = ["service", "direction", "region"]
-    q = _port_quarter_rows(_port_current(spark, root))
+    q = _port_rows(cur)
     g = q.withColumns({f"{c}_growth": safe_growth(F.col(c), S.lag(c, 4, rkeys, "period")) for c in PORT_COLS})
     cols = [f"{c}_growth" for c in PORT_COLS]
     return g.dropna("any", subset=cols).select(*rkeys, "period", "quarter", *cols)

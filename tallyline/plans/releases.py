@@ -42,11 +42,13 @@ BUILDING_TYPES = {"Residential buildings": "residential", "Non-residential build
 QKEY = ["archive", "region"]
 
 
-def _typed(spark: SparkSession, root: str, group: str | None = None) -> DataFrame:
-    rows = read_table(spark, root, "release_rows")
-    if group is not None:
-        rows = rows.where(F.col("group_name") == group)
-    return R.typed_release_rows(rows).withColumn("quarter_start", F.trunc("period", "quarter"))
+def typed_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every release archive in ``root``."""
+    return R.typed_release_rows(read_table(spark, root, "release_rows"))
+
+
+def _group(typed: DataFrame, group: str) -> DataFrame:
+    return typed.where(F.col("group_name") == group).withColumn("quarter_start", F.trunc("period", "quarter"))
 
 
 def _with_quarter(df: DataFrame) -> DataFrame:
@@ -96,9 +98,9 @@ def release_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # --- labour force ---------------------------------------------------------------
 
 
-def pivot_series(spark: SparkSession, root: str) -> DataFrame:
+def pivot_series_of(typed: DataFrame) -> DataFrame:
     """Long labour rows to one wide row per archive, region, adjustment and quarter."""
-    rows = _typed(spark, root, LABOUR_GROUP).withColumnsRenamed(
+    rows = _group(typed, LABOUR_GROUP).withColumnsRenamed(
         {"series_title_2": "region", "series_title_5": "adjustment"}
     )
     wide = pivot_mean(rows, ["archive", "region", "adjustment", "quarter_start"], "series_title_1", "value", STATUS_COLUMNS)
@@ -107,9 +109,9 @@ def pivot_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def residual_rest_of_country(spark: SparkSession, root: str) -> DataFrame:
+def residual_rest_of_country_of(typed: DataFrame) -> DataFrame:
     """Rest-of-country labour counts: the national total minus each region."""
-    wide = pivot_series(spark, root)
+    wide = pivot_series_of(typed)
     counts = [c for c in STATUS_COLUMNS.values() if c != "participation_rate"]
     parts = wide.where(F.col("region") != TOTAL_REGION)
     totals = wide.where(F.col("region") == TOTAL_REGION)
@@ -125,8 +127,8 @@ LEVEL_STATUSES = {
 }
 
 
-def _labour_quarters(spark: SparkSession, root: str) -> DataFrame:
-    rows = _typed(spark, root, LABOUR_GROUP).where(F.col("series_title_5") == "Actual")
+def _labour_quarters(typed: DataFrame) -> DataFrame:
+    rows = _group(typed, LABOUR_GROUP).where(F.col("series_title_5") == "Actual")
     rows = rows.withColumnRenamed("series_title_2", "region")
     return pivot_mean(rows, [*QKEY, "quarter_start"], "series_title_1", "value", LEVEL_STATUSES)
 
@@ -135,9 +137,9 @@ def _day(text: str):
     return F.lit(text).cast("date")
 
 
-def labour_force_levels(spark: SparkSession, root: str) -> DataFrame:
+def labour_force_levels_of(typed: DataFrame) -> DataFrame:
     """Quarterly labour force, people outside it, working-age population and participation."""
-    q = _labour_quarters(spark, root).where(F.col("quarter_start") >= _day("2000-01-01"))
+    q = _labour_quarters(typed).where(F.col("quarter_start") >= _day("2000-01-01"))
     return _with_quarter(q).select(
         *QKEY, "quarter", "quarter_start",
         (F.col("labour_force") * 1000).alias("active_labour_force"),
@@ -147,12 +149,12 @@ def labour_force_levels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def labour_force_growth(spark: SparkSession, root: str) -> DataFrame:
+def labour_force_growth_of(typed: DataFrame) -> DataFrame:
     """Annual growth rate (after forward fill) and level change of the labour force.
 
     Computed over all history; only quarters from 2000 Q1 are returned, so
     the first output rows already have a year of history behind them."""
-    q = _labour_quarters(spark, root)
+    q = _labour_quarters(typed)
     g = S.pct_change(q, ["labour_force"], 4, QKEY, "quarter_start", out={"labour_force": "growth_rate"})
     g = S.diff(g, ["labour_force"], 4, QKEY, "quarter_start", out={"labour_force": "growth_level"})
     g = g.withColumn("growth_level", F.col("growth_level") * 1000).where(F.col("quarter_start") >= _day("2000-01-01"))
@@ -184,8 +186,8 @@ def region_beside_total(
 EMPLOYMENT = {"Persons Employed in Labour Force": "employed", "Persons Unemployed in Labour Force": "unemployed"}
 
 
-def _employment_quarters(spark: SparkSession, root: str) -> DataFrame:
-    rows = _typed(spark, root, LABOUR_GROUP).where(
+def _employment_quarters(typed: DataFrame) -> DataFrame:
+    rows = _group(typed, LABOUR_GROUP).where(
         (F.col("series_title_5") == "Actual")
         & F.col("series_title_1").isin(list(EMPLOYMENT))
         & (F.col("period") >= F.lit("1999-01-01").cast("date"))
@@ -200,17 +202,17 @@ def _employment_quarters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def employment_levels(spark: SparkSession, root: str) -> DataFrame:
+def employment_levels_of(typed: DataFrame) -> DataFrame:
     """Employed and unemployed people for each region and the rest of its country."""
-    q = S.skip_rows(_employment_quarters(spark, root), 4, QKEY, "quarter_start")
+    q = S.skip_rows(_employment_quarters(typed), 4, QKEY, "quarter_start")
     return _with_quarter(q).select(
         *QKEY, "quarter", "quarter_start", "employed", "employed_rest", "unemployed", "unemployed_rest"
     )
 
 
-def employment_growth(spark: SparkSession, root: str) -> DataFrame:
+def employment_growth_of(typed: DataFrame) -> DataFrame:
     """Annual employment growth for each region and the rest of its country."""
-    q = _employment_quarters(spark, root)
+    q = _employment_quarters(typed)
     g = S.pct_change(
         q, ["employed", "employed_rest"], 4, QKEY, "quarter_start",
         out={"employed": "employed_growth", "employed_rest": "employed_rest_growth"},
@@ -223,17 +225,17 @@ def employment_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def _youth_rows(spark: SparkSession, root: str) -> DataFrame:
+def _youth_rows(typed: DataFrame) -> DataFrame:
     return (
-        _typed(spark, root, YOUTH_GROUP)
+        _group(typed, YOUTH_GROUP)
         .where(F.col("period") >= _day("2007-01-01"))
         .withColumnRenamed("series_title_2", "region")
     )
 
 
-def youth_neet_by_location(spark: SparkSession, root: str) -> DataFrame:
+def youth_neet_by_location_of(typed: DataFrame) -> DataFrame:
     """Youth rate of each region beside its national rate, quarterly, as fractions."""
-    rows = _youth_rows(spark, root).where(F.col("series_title_4") == "Total 15-24 years")
+    rows = _youth_rows(typed).where(F.col("series_title_4") == "Total 15-24 years")
     both = region_beside_total(rows, "series_title_4", {"Total 15-24 years": "region_rate"})
     out = both.select(
         *QKEY, "quarter_start",
@@ -243,9 +245,9 @@ def youth_neet_by_location(spark: SparkSession, root: str) -> DataFrame:
     return _with_quarter(out).select(*QKEY, "quarter", "quarter_start", "region_rate", "national_rate")
 
 
-def youth_neet_by_age(spark: SparkSession, root: str) -> DataFrame:
+def youth_neet_by_age_of(typed: DataFrame) -> DataFrame:
     """Youth rate by age band for every region, quarterly, as fractions."""
-    wide = pivot_mean(_youth_rows(spark, root), [*QKEY, "quarter_start"], "series_title_4", "value", YOUTH_BANDS)
+    wide = pivot_mean(_youth_rows(typed), [*QKEY, "quarter_start"], "series_title_4", "value", YOUTH_BANDS)
     wide = wide.withColumns({c: F.col(c) / 100 for c in YOUTH_BANDS.values()})
     return _with_quarter(wide).select(*QKEY, "quarter", "quarter_start", *YOUTH_BANDS.values())
 
@@ -255,9 +257,9 @@ def youth_neet_by_age(spark: SparkSession, root: str) -> DataFrame:
 ANNUAL = {"residential": "residential_annual", "non_residential": "non_residential_annual"}
 
 
-def _consent_annuals(spark: SparkSession, root: str) -> DataFrame:
+def _consent_annuals(typed: DataFrame) -> DataFrame:
     rows = (
-        _typed(spark, root, CONSENTS_GROUP)
+        _group(typed, CONSENTS_GROUP)
         .where((F.col("series_title_3") == "Value") & (F.col("period") >= F.lit("2006-01-01").cast("date")))
         .withColumnRenamed("series_title_1", "region")
     )
@@ -265,17 +267,69 @@ def _consent_annuals(spark: SparkSession, root: str) -> DataFrame:
     return S.rolling_sum(wide, list(ANNUAL), 4, QKEY, "quarter_start", out=ANNUAL)
 
 
-def building_consents_annual(spark: SparkSession, root: str) -> DataFrame:
+def building_consents_annual_of(typed: DataFrame) -> DataFrame:
     """Rolling annual value of residential and non-residential approvals."""
-    q = S.skip_rows(_consent_annuals(spark, root), 8, QKEY, "quarter_start")
+    q = S.skip_rows(_consent_annuals(typed), 8, QKEY, "quarter_start")
     return _with_quarter(q).select(*QKEY, "quarter", "quarter_start", *ANNUAL.values())
 
 
-def building_consents_growth(spark: SparkSession, root: str) -> DataFrame:
+def building_consents_growth_of(typed: DataFrame) -> DataFrame:
     """Annual growth of the rolling annual approval values."""
-    q = _consent_annuals(spark, root)
+    q = _consent_annuals(typed)
     out = {"residential_annual": "residential_growth", "non_residential_annual": "non_residential_growth"}
     g = S.pct_change(q, list(out), 4, QKEY, "quarter_start", out=out)
     g = S.skip_rows(g, 8, QKEY, "quarter_start")
     return _with_quarter(g).select(*QKEY, "quarter", "quarter_start", *out.values())
 
+
+# --- jobs over the landed release table ------------------------------------------
+
+
+def pivot_series(spark: SparkSession, root: str) -> DataFrame:
+    """Long labour rows to one wide row per archive, region, adjustment and quarter."""
+    return pivot_series_of(typed_releases(spark, root))
+
+
+def residual_rest_of_country(spark: SparkSession, root: str) -> DataFrame:
+    """Rest-of-country labour counts: the national total minus each region."""
+    return residual_rest_of_country_of(typed_releases(spark, root))
+
+
+def labour_force_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly labour force, people outside it, working-age population and participation."""
+    return labour_force_levels_of(typed_releases(spark, root))
+
+
+def labour_force_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Annual growth rate (after forward fill) and level change of the labour force."""
+    return labour_force_growth_of(typed_releases(spark, root))
+
+
+def employment_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Employed and unemployed people for each region and the rest of its country."""
+    return employment_levels_of(typed_releases(spark, root))
+
+
+def employment_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Annual employment growth for each region and the rest of its country."""
+    return employment_growth_of(typed_releases(spark, root))
+
+
+def youth_neet_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Youth rate of each region beside its national rate, quarterly, as fractions."""
+    return youth_neet_by_location_of(typed_releases(spark, root))
+
+
+def youth_neet_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Youth rate by age band for every region, quarterly, as fractions."""
+    return youth_neet_by_age_of(typed_releases(spark, root))
+
+
+def building_consents_annual(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling annual value of residential and non-residential approvals."""
+    return building_consents_annual_of(typed_releases(spark, root))
+
+
+def building_consents_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Annual growth of the rolling annual approval values."""
+    return building_consents_growth_of(typed_releases(spark, root))
