@@ -44,8 +44,14 @@ def year_overlay(
     planned."""
     year = F.year(F.col(date_col))
     sel = df.where(year.isin(base_year, other_year)).withColumn("__year", year)
-    w = Window.partitionBy(*keys, "__year").orderBy(date_col)
-    numbered = sel.withColumn("__pos", F.row_number().over(w) - 1)
+    # Number rows over the whole series, then subtract each year's first number:
+    # the second window clusters on (*keys, year) and reuses the first one's
+    # partitioning on keys, so no extra exchange is planned.
+    in_series = F.row_number().over(Window.partitionBy(*keys).orderBy(date_col))
+    numbered = sel.withColumn("__rn", in_series)
+    numbered = numbered.withColumn(
+        "__pos", F.col("__rn") - F.min("__rn").over(Window.partitionBy(*keys, "__year"))
+    ).drop("__rn")
     is_base = F.col("__year") == F.lit(base_year)
     grouped = numbered.groupBy(*keys, "__pos").agg(
         F.max(F.when(is_base, F.col(date_col))).alias(date_out),
