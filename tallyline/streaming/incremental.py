@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.sinks import storage
@@ -42,26 +42,76 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 class ChangeLog:
-    """Append-only per-batch outputs under ``path``."""
+    """Append-only per-batch outputs under ``path``, resolved to the newest row
+    per key, with periodic compaction into a base table.
 
-    def __init__(self, path: str):
+    Layout: ``batch_id=<n>/`` per micro batch and ``base/upto=<n>/`` per
+    compaction. A read takes the newest committed base and only the batches
+    after it, so reading cost follows the size of the current table plus the
+    recent batches, not the whole history."""
+
+    def __init__(self, path: str, keys=None, compact_every: int = 16):
         self.path = path.rstrip("/")
+        self.keys = list(keys) if keys else None
+        self.compact_every = compact_every
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
 
-    def batches(self, spark: SparkSession) -> list[str]:
+    def _batch_ids(self, spark: SparkSession) -> list[int]:
         names = [n for n in storage.list_dirs(spark, self.path) if n.startswith("batch_id=")]
-        return [f"{self.path}/{n}" for n in names if storage.committed(spark, f"{self.path}/{n}")]
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        """All committed batches, with their ``batch_id`` column."""
-        paths = self.batches(spark)
-        if not paths:
+        return [int(n.split("=")[1]) for n in names if storage.committed(spark, f"{self.path}/{n}")]
+
+    def _base(self, spark: SparkSession, before: int | None = None) -> int | None:
+        names = [n for n in storage.list_dirs(spark, f"{self.path}/base") if n.startswith("upto=")]
+        done = [int(n.split("=")[1]) for n in names if storage.committed(spark, f"{self.path}/base/{n}")]
+        if before is not None:
+            done = [d for d in done if d < before]
+        return max(done) if done else None
+
+    def read(self, spark: SparkSession, schema=None, upto: int | None = None) -> DataFrame | None:
+        """Committed rows since the newest base (base rows included), with ``batch_id``.
+
+        With ``upto``, only a base older than ``upto`` and batches up to it are
+        read, so a compaction never reads the folder it writes."""
+        base = self._base(spark, before=upto)
+        ids = [i for i in self._batch_ids(spark) if (base is None or i > base) and (upto is None or i <= upto)]
+        frames = []
+        if base is not None:
+            frames.append(
+                spark.read.parquet(f"{self.path}/base/upto={base:012d}").withColumn("batch_id", F.lit(base).cast("long"))
+            )
+        if ids:
+            paths = [f"{self.path}/batch_id={i:012d}" for i in ids]
+            frames.append(
+                spark.read.option("basePath", self.path).parquet(*paths).withColumn("batch_id", F.col("batch_id").cast("long"))
+            )
+        if not frames:
             return spark.createDataFrame([], schema) if schema is not None else None
-        return spark.read.option("basePath", self.path).parquet(*paths).withColumn(
-            "batch_id", F.col("batch_id").cast("long")
-        )
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def read_latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """The newest row per key."""
+        df = self.read(spark, upto=upto)
+        if df is None or self.keys is None:
+            return df
+        return latest_per_batch(df, self.keys)
+
+    def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold everything up to ``batch_id`` into a new base every ``compact_every`` batches."""
+        if self.keys is None or (batch_id + 1) % self.compact_every:
+            return
+        current = self.read_latest(spark, upto=batch_id)
+        current.write.mode("overwrite").parquet(f"{self.path}/base/upto={batch_id:012d}")
+
+
+def latest_per_batch(df: DataFrame, keys) -> DataFrame:
+    """Per key, the row from the newest batch (``batch_id`` is dropped)."""
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch_id")
 
 
 def run_available_now(

@@ -14,7 +14,7 @@ changed in the batch, reading their current rows back from the change log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans.feeds import trailing_mean_rounded
@@ -28,12 +28,6 @@ from tallyline.sources.tables import table_path
 from tallyline.streaming.incremental import ChangeLog, run_available_now, table_stream
 
 
-def _latest_by(df: DataFrame, keys, order_col: str = "batch_id") -> DataFrame:
-    """Per key, the row from the newest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", order_col)
-
-
 # --- release rows: stateless typing ----------------------------------------------
 
 
@@ -113,20 +107,22 @@ def _flatten_current(df: DataFrame) -> DataFrame:
     return df.select(*O.KEY, "__best.value", "__best.unit", "__best.fetched_at")
 
 
-def latest_observations_step(spark: SparkSession, source: str, state: str, max_files: int | None = None) -> None:
+def latest_observations_step(
+    spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
+) -> None:
     """Upsert newly landed records into the current table (state store + change log)."""
-    log = ChangeLog(f"{state}/current")
+    log = ChangeLog(f"{state}/current", O.KEY, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         log.write(_flatten_current(batch), batch_id)
+        log.maybe_compact(spark, batch_id)
 
     stream = _current_updates(table_stream(spark, source, max_files))
     run_available_now(stream, process, f"{state}/checkpoint", output_mode="update")
 
 
 def read_latest_observations(spark: SparkSession, state: str) -> DataFrame:
-    changes = ChangeLog(f"{state}/current").read(spark)
-    return _latest_by(changes, O.KEY).select(*O.CURRENT_COLUMNS)
+    return ChangeLog(f"{state}/current", O.KEY).read_latest(spark).select(*O.CURRENT_COLUMNS)
 
 
 def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -139,17 +135,22 @@ def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
 # --- traffic rolling mean: recompute changed series --------------------------------
 
 
-def traffic_rolling_step(spark: SparkSession, source: str, state: str, max_files: int | None = None) -> None:
+def traffic_rolling_step(
+    spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
+) -> None:
     """Upsert traffic records, then recompute the 7-row means of changed series."""
-    current_log, means_log = ChangeLog(f"{state}/current"), ChangeLog(f"{state}/means")
+    current_log = ChangeLog(f"{state}/current", O.KEY, compact_every)
+    means_log = ChangeLog(f"{state}/means", O.KEY, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         current_log.write(_flatten_current(batch), batch_id)
         changed = batch.select(*O.SERIES).distinct()
-        latest = _latest_by(current_log.read(spark), O.KEY)
+        latest = current_log.read_latest(spark)
         current = latest.join(changed, _match(latest, changed, O.SERIES), "left_semi")
         means = trailing_mean_rounded(current.select(*O.KEY, "value"), O.SERIES)
         means_log.write(means.select(*O.KEY, "value", "avg_7"), batch_id)
+        current_log.maybe_compact(spark, batch_id)
+        means_log.maybe_compact(spark, batch_id)
 
     stream = _current_updates(table_stream(spark, source, max_files), ["TRF01"])
     run_available_now(stream, process, f"{state}/checkpoint", output_mode="update")
@@ -165,8 +166,7 @@ def _match(left: DataFrame, right: DataFrame, cols):
 
 
 def read_traffic_rolling(spark: SparkSession, state: str) -> DataFrame:
-    means = ChangeLog(f"{state}/means").read(spark)
-    return _latest_by(means, O.KEY).select(*O.KEY, "value", "avg_7")
+    return ChangeLog(f"{state}/means", O.KEY).read_latest(spark).select(*O.KEY, "value", "avg_7")
 
 
 def stream_traffic_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -179,16 +179,22 @@ def stream_traffic_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
 # --- mobility rolling means -----------------------------------------------------------
 
 
-def mobility_step(spark: SparkSession, source: str, state: str, max_files: int | None = None) -> None:
+def mobility_step(
+    spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
+) -> None:
     """Upsert place-days, then recompute the 7-row means of changed places."""
-    days_log, means_log = ChangeLog(f"{state}/days"), ChangeLog(f"{state}/means")
+    place_day = [*M.PLACE, "date"]
+    days_log = ChangeLog(f"{state}/days", place_day, compact_every)
+    means_log = ChangeLog(f"{state}/means", place_day, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         days_log.write(batch, batch_id)
         changed = batch.select(*M.PLACE).distinct()
-        days = _latest_by(days_log.read(spark), [*M.PLACE, "date"])
+        days = days_log.read_latest(spark)
         days = days.join(changed, _match(days, changed, M.PLACE), "left_semi")
         means_log.write(smoothed_measures(days, M.PLACE, M.MEASURES), batch_id)
+        days_log.maybe_compact(spark, batch_id)
+        means_log.maybe_compact(spark, batch_id)
 
     raw = table_stream(spark, source, max_files)
     typed = raw.withColumn("date", M.report_date("date")).where(F.col("date").isNotNull())
@@ -197,8 +203,8 @@ def mobility_step(spark: SparkSession, source: str, state: str, max_files: int |
 
 
 def read_mobility(spark: SparkSession, state: str) -> DataFrame:
-    means = ChangeLog(f"{state}/means").read(spark)
-    return _latest_by(means, [*M.PLACE, "date"]).select(*M.PLACE, "date", *M.MEASURES)
+    means = ChangeLog(f"{state}/means", [*M.PLACE, "date"]).read_latest(spark)
+    return means.select(*M.PLACE, "date", *M.MEASURES)
 
 
 def stream_mobility_smoothed(spark: SparkSession, root: str) -> DataFrame:

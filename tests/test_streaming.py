@@ -51,17 +51,35 @@ def test_restart_equals_batch(spark, small_root, table, step, read, batch_job):
     assert got == want
 
 
+@pytest.mark.parametrize("table,step,read,batch_job", CASES[2:], ids=[c[0] for c in CASES[2:]])
+def test_restart_with_compaction(spark, small_root, table, step, read, batch_job):
+    work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
+    root = os.path.join(work, "landed")
+    source = os.path.join(root, f"{table}.parquet")
+    state = os.path.join(work, "state")
+    chunks = _land_in_parts(os.path.join(small_root, f"{table}.parquet"), source, parts=5)
+    for i, chunk in enumerate(chunks[:3]):
+        _write(chunk, source, i)
+    step(spark, source, state, max_files=1, compact_every=2)
+    for i, chunk in enumerate(chunks[3:], start=3):
+        _write(chunk, source, i)
+    step(spark, source, state, max_files=1, compact_every=2)
+    got = canon_rows([tuple(r) for r in read(spark, state).collect()])
+    want = canon_rows([tuple(r) for r in batch_job(spark, root).collect()])
+    assert got == want
+
+
 def test_traffic_rolling_restart(spark, small_root):
     work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
     root = os.path.join(work, "landed")
     source = os.path.join(root, "observations.parquet")
     state = os.path.join(work, "state")
-    chunks = _land_in_parts(os.path.join(small_root, "observations.parquet"), source)
+    chunks = _land_in_parts(os.path.join(small_root, "observations.parquet"), source, parts=4)
     _write(chunks[0], source, 0)
-    jobs.traffic_rolling_step(spark, source, state, max_files=1)
+    jobs.traffic_rolling_step(spark, source, state, max_files=1, compact_every=2)
     for i, chunk in enumerate(chunks[1:], start=1):
         _write(chunk, source, i)
-    jobs.traffic_rolling_step(spark, source, state, max_files=1)
+    jobs.traffic_rolling_step(spark, source, state, max_files=1, compact_every=2)
     got = canon_rows([tuple(r) for r in jobs.read_traffic_rolling(spark, state).collect()])
     cur = feeds.current_observations(spark, root)
     want_df = feeds.trailing_mean_rounded(cur.where(cur.resource_id == "TRF01"), feeds.SERIES)
