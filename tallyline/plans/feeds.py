@@ -21,6 +21,7 @@ from tallyline.functions.formats import format_date_text, format_number_text
 from tallyline.functions.numbers import round_half_even, safe_growth
 from tallyline.operators import series as S
 from tallyline.operators.align import year_overlay
+from tallyline.operators.reshape import row_total
 from tallyline.sources import observations as O
 from tallyline.sources.tables import read_table
 
@@ -208,11 +209,13 @@ def approx_value_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     )
 
 
-def approx_series_count(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def approx_series_count(spark: SparkSession, root: str, rsd: float = 0.007) -> DataFrame:
     """Estimated number of distinct series per data set, with exact row counts.
 
     HyperLogLog++ sketches merge map-side, so the job is one pass and one
-    small shuffle however many rows a data set has."""
+    small shuffle however many rows a data set has. ``rsd=0.007`` selects
+    2^15 registers (standard error about 0.6%), so a 2% bound is 3.5
+    standard errors wide."""
     obs = _obs(spark, root)
     ident = F.struct("service", "geo", "label1", "label2", "measure")
     return obs.groupBy("resource_id").agg(
@@ -370,10 +373,7 @@ def benefit_recipients_of(cur: DataFrame) -> DataFrame:
         F.nullif(S.piecewise_scale(F.col("value"), pos, RELIEF_BREAKS, RELIEF_SHARES), F.lit(0.0)).alias("relief"),
     )
     joined = jobs.join(relief, ["service", "period"], "left")
-    return joined.select(
-        "service", "geo", "period", "jobseekers", "relief",
-        (F.col("jobseekers") + F.coalesce(F.col("relief"), F.lit(0.0))).alias("total"),
-    )
+    return joined.select("service", "geo", "period", "jobseekers", "relief", row_total(["jobseekers", "relief"]).alias("total"))
 
 
 # --- port trade -----------------------------------------------------------------
