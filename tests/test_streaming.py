@@ -34,13 +34,17 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("table,step,read,batch_job", CASES, ids=[c[0] for c in CASES])
-def test_restart_equals_batch(spark, small_root, table, step, read, batch_job):
+def test_restart_equals_batch(spark, data_dir, which, table, step, read, batch_job):
+    source_root = os.path.join(data_dir, which)
+    if not os.path.isdir(source_root):
+        pytest.skip(f"{which} tables not present")
     work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
     root = os.path.join(work, "landed")
     source = os.path.join(root, f"{table}.parquet")
     state = os.path.join(work, "state")
-    chunks = _land_in_parts(os.path.join(small_root, f"{table}.parquet"), source)
+    chunks = _land_in_parts(os.path.join(source_root, f"{table}.parquet"), source)
     _write(chunks[0], source, 0)
     step(spark, source, state, max_files=1)
     for i, chunk in enumerate(chunks[1:], start=1):
