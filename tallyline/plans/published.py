@@ -35,15 +35,20 @@ def read_published_table(spark: SparkSession, root: str, workbook_part: str = TR
     return P.history_table(_cells(spark, root), workbook_part, slot)
 
 
+def _chosen(slots: Sequence[tuple[str, int]] | None):
+    """The slots to clear: given (workbook, slot) pairs, or by default slot 0
+    of every transport dashboard workbook."""
+    if slots is None:
+        return F.col("workbook").contains(TRANSPORT) & (F.col("sheet_no") == 0)
+    chosen = F.lit(False)
+    for wb, n in slots:
+        chosen = chosen | ((F.col("workbook") == wb) & (F.col("sheet_no") == n))
+    return chosen
+
+
 def cleared_cells(cells: DataFrame, slots: Sequence[tuple[str, int]] | None = None) -> DataFrame:
     """Published cells after emptying the chosen slots (their header row stays)."""
-    if slots is None:
-        chosen = F.col("workbook").contains(TRANSPORT) & (F.col("sheet_no") == 0)
-    else:
-        chosen = F.lit(False)
-        for wb, n in slots:
-            chosen = chosen | ((F.col("workbook") == wb) & (F.col("sheet_no") == n))
-    return cells.where(~chosen | (F.col("row_no") == 0)).select(*P.CELL_COLUMNS)
+    return cells.where(~_chosen(slots) | (F.col("row_no") == 0)).select(*P.CELL_COLUMNS)
 
 
 def clear_published(spark: SparkSession, root: str, slots: Sequence[tuple[str, int]] | None = None) -> DataFrame:
@@ -54,13 +59,7 @@ def clear_published(spark: SparkSession, root: str, slots: Sequence[tuple[str, i
 def write_cleared_slots(spark: SparkSession, root: str, store: str, slots: Sequence[tuple[str, int]] | None = None) -> None:
     """Write the cleared slots (header rows only) to ``store``; other slots untouched."""
     cells = _cells(spark, root)
-    if slots is None:
-        chosen = F.col("workbook").contains(TRANSPORT) & (F.col("sheet_no") == 0)
-    else:
-        chosen = F.lit(False)
-        for wb, n in slots:
-            chosen = chosen | ((F.col("workbook") == wb) & (F.col("sheet_no") == n))
-    K.publish_cells(spark, cells.where(chosen & (F.col("row_no") == 0)), store)
+    K.publish_cells(spark, cells.where(_chosen(slots) & (F.col("row_no") == 0)), store)
 
 
 # --- patronage history refresh ---------------------------------------------------
