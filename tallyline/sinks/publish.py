@@ -78,15 +78,15 @@ def publish_cells(spark: SparkSession, cells: DataFrame, root: str) -> list[str]
     """Publish cell-form tables (``workbook, sheet_no, row_no, col_no, cell_text``).
 
     All slots present in ``cells`` are written by one Spark job into one new
-    version folder per slot (``partitionBy`` on workbook and slot), so many
-    workbooks publish in parallel."""
+    version folder (``partitionBy`` on workbook and slot), so many workbooks
+    publish in parallel and a large slot is written by many tasks."""
     version = storage.new_version()
     staging = f"{root.rstrip('/')}/_versions/version={version}"
     (
         cells.select(*CELL_COLUMNS)
         .withColumnRenamed("sheet_no", "slot")
-        .repartition("workbook", "slot")
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", 5_000_000)
         .partitionBy("workbook", "slot")
         .parquet(staging)
     )

@@ -41,15 +41,17 @@ def quarantined_release_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~release_period_ok("period")).withColumn("reason", F.lit("malformed period"))
 
 
-def write_release_table(typed: DataFrame, path: str) -> None:
+def write_release_table(typed: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write the typed release table partitioned by archive.
 
     Dynamic partition overwrite replaces only the archives present in
-    ``typed``: re-ingesting an archive swaps its rows, others stay."""
+    ``typed``: re-ingesting an archive swaps its rows, others stay. Tasks
+    write their own rows without a shuffle by archive, so one very large
+    archive is written by many tasks; files are capped in size."""
     (
-        typed.repartition("archive")
-        .write.mode("overwrite")
+        typed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("archive")
         .parquet(path)
     )
