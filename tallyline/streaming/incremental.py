@@ -48,15 +48,33 @@ class ChangeLog:
     Layout: ``batch_id=<n>/`` per micro batch and ``base/upto=<n>/`` per
     compaction. A read takes the newest committed base and only the batches
     after it, so reading cost follows the size of the current table plus the
-    recent batches, not the whole history."""
+    recent batches, not the whole history.
 
-    def __init__(self, path: str, keys=None, compact_every: int = 16):
+    With ``bucket_by``, rows are also partitioned by a hash bucket of those
+    columns (``bucket=<b>/``), and a read can ask for a few buckets only:
+    Spark then prunes every other folder, so recomputing the series touched
+    by one batch reads those series, not the table."""
+
+    def __init__(self, path: str, keys=None, compact_every: int = 16, bucket_by=None, buckets: int = 256):
         self.path = path.rstrip("/")
         self.keys = list(keys) if keys else None
         self.compact_every = compact_every
+        self.bucket_by = list(bucket_by) if bucket_by else None
+        self.buckets = buckets
+
+    def bucket(self):
+        """The bucket of a row, from ``bucket_by``."""
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        if self.bucket_by:
+            df = df.withColumn("bucket", self.bucket()) if "bucket" not in df.columns else df
+            df.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
+        self._write(df, f"{self.path}/batch_id={batch_id:012d}")
 
     def _batch_ids(self, spark: SparkSession) -> list[int]:
         names = [n for n in storage.list_dirs(spark, self.path) if n.startswith("batch_id=")]
@@ -69,7 +87,7 @@ class ChangeLog:
             done = [d for d in done if d < before]
         return max(done) if done else None
 
-    def read(self, spark: SparkSession, schema=None, upto: int | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession, schema=None, upto: int | None = None, buckets=None) -> DataFrame | None:
         """Committed rows since the newest base (base rows included), with ``batch_id``.
 
         With ``upto``, only a base older than ``upto`` and batches up to it are
@@ -79,7 +97,9 @@ class ChangeLog:
         frames = []
         if base is not None:
             frames.append(
-                spark.read.parquet(f"{self.path}/base/upto={base:012d}").withColumn("batch_id", F.lit(base).cast("long"))
+                spark.read.option("basePath", f"{self.path}/base/upto={base:012d}")
+                .parquet(f"{self.path}/base/upto={base:012d}")
+                .withColumn("batch_id", F.lit(base).cast("long"))
             )
         if ids:
             paths = [f"{self.path}/batch_id={i:012d}" for i in ids]
@@ -91,21 +111,24 @@ class ChangeLog:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
+        if buckets is not None:
+            out = out.where(F.col("bucket").isin(list(buckets)))
         return out
 
-    def read_latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        """The newest row per key."""
-        df = self.read(spark, upto=upto)
+    def read_latest(self, spark: SparkSession, upto: int | None = None, buckets=None) -> DataFrame | None:
+        """The newest row per key (optionally of some buckets only)."""
+        df = self.read(spark, upto=upto, buckets=buckets)
         if df is None or self.keys is None:
             return df
-        return latest_per_batch(df, self.keys)
+        out = latest_per_batch(df, self.keys)
+        return out.drop("bucket") if self.bucket_by and buckets is None else out
 
     def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold everything up to ``batch_id`` into a new base every ``compact_every`` batches."""
         if self.keys is None or (batch_id + 1) % self.compact_every:
             return
-        current = self.read_latest(spark, upto=batch_id)
-        current.write.mode("overwrite").parquet(f"{self.path}/base/upto={batch_id:012d}")
+        df = self.read(spark, upto=batch_id)
+        self._write(latest_per_batch(df, self.keys), f"{self.path}/base/upto={batch_id:012d}")
 
 
 def latest_per_batch(df: DataFrame, keys) -> DataFrame:

@@ -139,13 +139,15 @@ def traffic_rolling_step(
     spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
 ) -> None:
     """Upsert traffic records, then recompute the 7-row means of changed series."""
-    current_log = ChangeLog(f"{state}/current", O.KEY, compact_every)
+    current_log = ChangeLog(f"{state}/current", O.KEY, compact_every, bucket_by=O.SERIES)
     means_log = ChangeLog(f"{state}/means", O.KEY, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         current_log.write(_flatten_current(batch), batch_id)
         changed = batch.select(*O.SERIES).distinct()
-        latest = current_log.read_latest(spark)
+        # At most `buckets` values: the folders to read back for the changed series.
+        touched = [r[0] for r in changed.select(current_log.bucket()).distinct().collect()]
+        latest = current_log.read_latest(spark, buckets=touched)
         current = latest.join(changed, _match(latest, changed, O.SERIES), "left_semi")
         means = trailing_mean_rounded(current.select(*O.KEY, "value"), O.SERIES)
         means_log.write(means.select(*O.KEY, "value", "avg_7"), batch_id)
@@ -184,13 +186,15 @@ def mobility_step(
 ) -> None:
     """Upsert place-days, then recompute the 7-row means of changed places."""
     place_day = [*M.PLACE, "date"]
-    days_log = ChangeLog(f"{state}/days", place_day, compact_every)
+    days_log = ChangeLog(f"{state}/days", place_day, compact_every, bucket_by=M.PLACE)
     means_log = ChangeLog(f"{state}/means", place_day, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         days_log.write(batch, batch_id)
         changed = batch.select(*M.PLACE).distinct()
-        days = days_log.read_latest(spark)
+        # At most `buckets` values: the folders to read back for the changed places.
+        touched = [r[0] for r in changed.select(days_log.bucket()).distinct().collect()]
+        days = days_log.read_latest(spark, buckets=touched).drop("bucket")
         days = days.join(changed, _match(days, changed, M.PLACE), "left_semi")
         means_log.write(smoothed_measures(days, M.PLACE, M.MEASURES), batch_id)
         days_log.maybe_compact(spark, batch_id)
