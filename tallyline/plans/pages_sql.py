@@ -65,3 +65,19 @@ SELECT t.service, t.pages, t.failed, CAST(COALESCE(r.refetched_urls, 0) AS BIGIN
   COALESCE(c.dangling = 0 AND c.last_pages = 1, false) AS complete
 FROM totals t LEFT JOIN refetch r USING (service) LEFT JOIN chains c USING (service)
 """
+
+REGIONAL_PRICE_CHANGE_SQL = "WITH recs AS (" + INGEST_OBSERVATION_PAGES_SQL + """),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY service, resource_id, geo, label1, label2, measure, period
+      ORDER BY page_id DESC, rec_no DESC) AS rn
+    FROM recs WHERE period IS NOT NULL) WHERE rn = 1),
+f AS (
+  SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY service, resource_id, geo, label1, label2, measure
+    ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+  FROM cur)
+SELECT service, resource_id, geo, label1, label2, measure, period, value,
+  filled / nullif(lag(filled, 52) OVER (PARTITION BY service, resource_id, geo, label1, label2, measure ORDER BY period), 0) - 1
+    AS growth_52
+FROM f
+"""
