@@ -63,9 +63,3 @@ def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     changes nothing, so the merge is order-independent and idempotent."""
     fresh = typed_observations(batch).where(F.col("period").isNotNull()).select(*CURRENT_COLUMNS)
     return reduce_current(current.select(*CURRENT_COLUMNS).unionByName(fresh))
-
-
-def daily_current(obs: DataFrame, resources=None) -> DataFrame:
-    """Current rows of the daily data sets (or of ``resources``)."""
-    cur = current_observations(obs.where(F.col("resource_id").isin(resources or DAILY)))
-    return cur
