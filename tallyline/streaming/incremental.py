@@ -76,6 +76,13 @@ class ChangeLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         self._write(df, f"{self.path}/batch_id={batch_id:012d}")
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows one bucketed batch wrote, or None when it wrote none."""
+        path = f"{self.path}/batch_id={batch_id:012d}"
+        if not storage.list_dirs(spark, path):
+            return None
+        return spark.read.parquet(path)
+
     def _batch_ids(self, spark: SparkSession) -> list[int]:
         names = [n for n in storage.list_dirs(spark, self.path) if n.startswith("batch_id=")]
         return [int(n.split("=")[1]) for n in names if storage.committed(spark, f"{self.path}/{n}")]
@@ -145,7 +152,11 @@ def run_available_now(
     name: str | None = None,
 ) -> None:
     """Process everything landed so far in micro batches, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()

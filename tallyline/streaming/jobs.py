@@ -144,9 +144,13 @@ def traffic_rolling_step(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         current_log.write(_flatten_current(batch), batch_id)
-        changed = batch.select(*O.SERIES).distinct()
+        # Read the batch back from its written folder instead of recomputing it.
+        written = current_log.read_batch(spark, batch_id)
+        if written is None:
+            return
+        changed = written.select(*O.SERIES).distinct()
         # At most `buckets` values: the folders to read back for the changed series.
-        touched = [r[0] for r in changed.select(current_log.bucket()).distinct().collect()]
+        touched = [r[0] for r in written.select("bucket").distinct().collect()]
         latest = current_log.read_latest(spark, buckets=touched)
         current = latest.join(changed, _match(latest, changed, O.SERIES), "left_semi")
         means = trailing_mean_rounded(current.select(*O.KEY, "value"), O.SERIES)
@@ -191,9 +195,13 @@ def mobility_step(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         days_log.write(batch, batch_id)
-        changed = batch.select(*M.PLACE).distinct()
+        # Read the batch back from its written folder instead of recomputing it.
+        written = days_log.read_batch(spark, batch_id)
+        if written is None:
+            return
+        changed = written.select(*M.PLACE).distinct()
         # At most `buckets` values: the folders to read back for the changed places.
-        touched = [r[0] for r in changed.select(days_log.bucket()).distinct().collect()]
+        touched = [r[0] for r in written.select("bucket").distinct().collect()]
         days = days_log.read_latest(spark, buckets=touched).drop("bucket")
         days = days.join(changed, _match(days, changed, M.PLACE), "left_semi")
         means_log.write(smoothed_measures(days, M.PLACE, M.MEASURES), batch_id)

@@ -89,3 +89,22 @@ def test_traffic_rolling_restart(spark, small_root):
     want_df = feeds.trailing_mean_rounded(cur.where(cur.resource_id == "TRF01"), feeds.SERIES)
     want = canon_rows([tuple(r) for r in want_df.select(*feeds.O.KEY, "value", "avg_7").collect()])
     assert got == want
+
+
+def test_batch_without_traffic_rows(spark, small_root):
+    """A landed file with no traffic rows leaves the means unchanged."""
+    work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
+    root = os.path.join(work, "landed")
+    source = os.path.join(root, "observations.parquet")
+    state = os.path.join(work, "state")
+    table = pq.read_table(os.path.join(small_root, "observations.parquet"))
+    resource = table.column("resource_id").to_pylist()
+    traffic = table.filter([r == "TRF01" for r in resource])
+    other = table.filter([r != "TRF01" for r in resource])
+    os.makedirs(source)
+    pq.write_table(traffic, os.path.join(source, "part-000.parquet"))
+    jobs.traffic_rolling_step(spark, source, state, max_files=1)
+    before = canon_rows([tuple(r) for r in jobs.read_traffic_rolling(spark, state).collect()])
+    pq.write_table(other, os.path.join(source, "part-001.parquet"))
+    jobs.traffic_rolling_step(spark, source, state, max_files=1)
+    assert canon_rows([tuple(r) for r in jobs.read_traffic_rolling(spark, state).collect()]) == before
