@@ -328,3 +328,14 @@ FROM cur WHERE resource_id = 'TRF01'
 WINDOW w AS (PARTITION BY service, resource_id, geo, label1, label2, measure
              ORDER BY period ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+OBSERVATION_QUARANTINE_SQL = """
+SELECT page_id, rec_no, service, resource_id, geo, label1, label2, measure, period AS raw_period,
+  CASE WHEN isnan(value) THEN NULL ELSE value END AS value, fetched_at, 'unparseable period' AS reason
+FROM observations
+WHERE COALESCE(
+  CASE WHEN regexp_full_match(trim(period), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(period), '%Y-%m-%d') AS DATE) END,
+  CASE WHEN regexp_full_match(trim(period), '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(trim(period), '%Y/%m/%d') AS DATE) END,
+  CASE WHEN regexp_full_match(trim(period), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(trim(period), '%m/%d/%Y') AS DATE) END)
+  IS NULL
+"""

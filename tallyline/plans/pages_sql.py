@@ -81,3 +81,10 @@ SELECT service, resource_id, geo, label1, label2, measure, period, value,
     AS growth_52
 FROM f
 """
+
+PAGE_QUARANTINE_SQL = """
+SELECT page_id, service, request_url, fetched_at, http_status,
+  CASE WHEN http_status <> 200 THEN 'http status' ELSE 'unreadable body' END AS reason, body
+FROM feed_pages
+WHERE NOT COALESCE(http_status = 200 AND json_valid(body) AND json_type(body, '$.value') = 'ARRAY', false)
+"""

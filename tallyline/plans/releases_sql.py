@@ -206,3 +206,8 @@ g AS (SELECT *,
 SELECT archive, region, {_QLABEL} AS quarter, qs AS quarter_start, residential_growth, non_residential_growth
 FROM g WHERE pos >= 8
 """
+
+RELEASE_QUARANTINE_SQL = r"""
+SELECT *, 'malformed period' AS reason FROM release_rows
+WHERE NOT COALESCE(regexp_full_match(trim(period), '[0-9]{4}\.(0[1-9]|1[0-2])'), false)
+"""

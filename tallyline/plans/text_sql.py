@@ -149,3 +149,7 @@ SELECT hist.workbook, CAST(hist.row_no AS INTEGER) AS row_no,
   fresh.smoothed AS v2022
 FROM hist LEFT JOIN fresh ON fresh.workbook = hist.workbook AND fresh.pos = hist.row_no - 1
 """
+
+MOBILITY_QUARANTINE_SQL = f"""
+SELECT *, 'unparseable date' AS reason FROM mobility_daily WHERE ({_MOBILITY_DATE}) IS NULL
+"""

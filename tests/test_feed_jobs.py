@@ -28,6 +28,7 @@ CASES = [
     "benefit_recipients",
     "port_trade_levels",
     "port_trade_growth",
+    "observation_quarantine",
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     "youth_neet_by_age",
     "building_consents_annual",
     "building_consents_growth",
+    "release_quarantine",
 ]
 
 
