@@ -43,3 +43,48 @@ def test_windows_match_pandas(spark, rows, parts):
         for r in out.select("key", "period", "d", "s", "g").collect()
     )
     assert got == _expected(rows)
+
+
+RECORDS = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 3), st.one_of(st.none(), st.integers(-3, 3).map(float)),
+              st.sampled_from(["u", "v"])),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=RECORDS)
+def test_latest_per_key_matches_brute_force(spark, records):
+    from tallyline.operators.latest import latest_per_key
+
+    df = spark.createDataFrame(records, "key string, ts int, value double, unit string").repartition(3)
+    got = sorted(tuple(r) for r in latest_per_key(df, ["key"], rank=["ts", "value"], carry=["unit"]).collect())
+    best = {}
+    for key, ts, value, unit in records:
+        rank = (ts, value is not None, value if value is not None else 0.0, unit)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (key, ts, value, unit))
+    assert got == sorted(v[1] for v in best.values())
+
+
+DAYS = st.sets(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from([2019, 2020, 2022]), st.integers(1, 20)),
+               min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=DAYS)
+def test_year_overlay_matches_brute_force(spark, days):
+    import datetime as dt
+
+    from tallyline.operators.align import year_overlay
+
+    rows = [(k, dt.date(y, 1, d), float(y * 100 + d)) for k, y, d in days]
+    df = spark.createDataFrame(rows, "key string, period date, value double").repartition(2)
+    got = sorted(tuple(r) for r in year_overlay(df, ["key"], "period", "value", 2019, 2022).collect())
+    want = []
+    for key in {k for k, _, _ in rows}:
+        base = sorted(r for r in rows if r[0] == key and r[1].year == 2019)
+        other = sorted(r for r in rows if r[0] == key and r[1].year == 2022)
+        for i, (_, day, value) in enumerate(base):
+            want.append((key, day, value, other[i][2] if i < len(other) else None))
+    assert got == sorted(want)
