@@ -1,6 +1,6 @@
 """Keep one record per key: the latest version, with a deterministic tie rule.
 
-Implemented as a hash aggregate of ``max(struct(...))`` so Spark combines
+Implemented as an aggregate of ``max(struct(...))`` so Spark combines
 records map-side before the shuffle; a key with millions of repeated or
 revised records is reduced in every task before it reaches one reducer.
 """
