@@ -24,6 +24,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.formats import DATE_FORMATS, format_date_text, format_number_text
+from tallyline.operators.rownum import row_numbers
 from tallyline.sinks import storage
 
 CELL_COLUMNS = ["workbook", "sheet_no", "row_no", "col_no", "cell_text"]
@@ -112,3 +114,43 @@ def read_cells(spark: SparkSession, root: str) -> DataFrame | None:
         "workbook", F.col("slot").cast("int").alias("sheet_no"), F.col("row_no").cast("int"),
         F.col("col_no").cast("int"), "cell_text",
     )
+
+
+def _rendered(field) -> F.Column:
+    fmt = field.metadata.get("format")
+    c = F.col(f"`{field.name}`")
+    if fmt in DATE_FORMATS:
+        return format_date_text(c, fmt)
+    if fmt:
+        return format_number_text(c, fmt)
+    return c.cast("string")
+
+
+def render_formatted(df: DataFrame) -> DataFrame:
+    """Every column as display text: columns carrying a ``format`` in their
+    metadata are rendered with it, others are cast to text."""
+    return df.select(*[_rendered(f).alias(f.name) for f in df.schema.fields])
+
+
+def to_cells(df: DataFrame, workbook: str, slot: int, order_cols) -> DataFrame:
+    """A typed table as published cells: row 0 holds the column names, data
+    rows follow from row 1 in ``order_cols`` order, values rendered with their
+    display formats. Empty values produce no cell."""
+    fields = df.schema.fields
+    header = df.sparkSession.createDataFrame(
+        [(workbook, slot, 0, i, f.name) for i, f in enumerate(fields)],
+        "workbook string, sheet_no int, row_no int, col_no int, cell_text string",
+    )
+    staged = df.select(
+        *[_rendered(f).alias(f"__c{i}") for i, f in enumerate(fields)],
+        *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_cols)],
+    )
+    numbered = row_numbers(staged, [f"__o{i}" for i in range(len(order_cols))], "row_no", start=1)
+    cells = numbered.select(
+        "row_no", F.posexplode(F.array(*[F.col(f"__c{i}") for i in range(len(fields))])).alias("col_no", "cell_text")
+    ).where(F.col("cell_text").isNotNull() & (F.col("cell_text") != ""))
+    body = cells.select(
+        F.lit(workbook).alias("workbook"), F.lit(slot).alias("sheet_no"), F.col("row_no").cast("int"),
+        F.col("col_no").cast("int"), "cell_text",
+    )
+    return header.unionByName(body)

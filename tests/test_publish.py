@@ -80,3 +80,28 @@ def test_release_table_replaces_reingested_archives_only(spark, small_root):
     assert back.where(F.col("archive") == first).count() == 3
     for other in archives[1:]:
         assert back.where(F.col("archive") == other).count() == typed.where(F.col("archive") == other).count()
+
+
+def test_row_numbers_are_consecutive_in_order(spark):
+    from tallyline.operators.rownum import row_numbers
+
+    df = spark.range(1000).withColumn("k", (F.col("id") * 7919) % 1000).repartition(7)
+    out = row_numbers(df, ["k"], "n", start=1).orderBy("n").collect()
+    assert [r.n for r in out] == list(range(1, 1001))
+    assert [r.k for r in out] == sorted(r.k for r in out)
+
+
+def test_to_cells_round_trip(spark, small_root):
+    table = published.transit_patronage_refresh(spark, small_root).where(F.col("workbook").isNotNull())
+    one = table.select("workbook").first().workbook
+    rows = table.where(F.col("workbook") == one).select(
+        F.date_format("date", "yyyy-MM-dd").alias("Date"), F.col("v2019").alias("2019"), F.col("v2022").alias("2022"), "row_no"
+    )
+    typed = K.with_formats(rows.drop("row_no"), {"2019": "#,##0", "2022": "#,##0"})
+    cells = K.to_cells(typed, one, 2, ["Date"])
+    assert cells.where(F.col("row_no") == 0).count() == 3
+    back = P.history_table(cells)
+    assert back.count() == rows.where(F.col("Date").isNotNull() | F.col("2019").isNotNull() | F.col("2022").isNotNull()).count()
+    got = sorted((str(r.date), r.v2019) for r in back.collect() if r.date is not None)
+    want = sorted((r.Date, None if r["2019"] is None else float(round(r["2019"]))) for r in rows.collect() if r.Date is not None)
+    assert got == want
