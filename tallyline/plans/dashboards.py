@@ -47,12 +47,23 @@ def _land(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _publish_as_cells(spark: SparkSession, tables: Mapping[int, DataFrame], workbook: str, store: str) -> None:
+    """Also publish every slot as display cells (one job for all slots),
+    rows ordered by all columns in table order."""
+    cells = None
+    for slot, df in sorted(tables.items()):
+        c = K.to_cells(df, workbook, slot, df.columns)
+        cells = c if cells is None else cells.unionByName(c)
+    K.publish_cells(spark, cells, store)
+
+
 def _direction(df: DataFrame, direction: str) -> DataFrame:
     return df.where(F.col("direction") == direction).drop("direction")
 
 
-def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Ingest releases and feeds, compute the sixteen weekly tables and publish them."""
+def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None, cells: bool = False) -> DataFrame:
+    """Ingest releases and feeds, compute the sixteen weekly tables and publish them
+    (with ``cells``, also as display cells under ``<store>/cells``)."""
     store = store or storage.work_dir(spark, "weekly")
     landed = f"{store}/landed"
     R.write_release_table(releases.typed_releases(spark, root), f"{landed}/typed_releases")
@@ -85,13 +96,17 @@ def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     }
     slots = f"{store}/slots"
     written = K.publish(spark, {n: df for n, (_, df) in tables.items()}, slots, WEEKLY_WORKBOOK)
+    if cells:
+        published_slots = {n: K.read_slot(spark, slots, WEEKLY_WORKBOOK, n) for n in tables}
+        _publish_as_cells(spark, published_slots, WEEKLY_WORKBOOK, f"{store}/cells")
     check_written = K.publish(spark, {0: checks}, slots, CHECKS_WORKBOOK)
     manifest = _manifest(spark, WEEKLY_WORKBOOK, {n: name for n, (name, _) in tables.items()}, written)
     return manifest.unionByName(_manifest(spark, CHECKS_WORKBOOK, {0: "validate_workbooks"}, check_written))
 
 
-def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Refresh confidence, mobility, patronage, traffic, arrivals and card-spend tables."""
+def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None, cells: bool = False) -> DataFrame:
+    """Refresh confidence, mobility, patronage, traffic, arrivals and card-spend tables
+    (with ``cells``, also as display cells under ``<store>/cells``)."""
     store = store or storage.work_dir(spark, "daily")
     obs = read_table(spark, root, "observations").where(F.col("resource_id").isin("TRF01", "ARR02"))
     cur = _land(O.current_observations(obs), f"{store}/landed/current_observations", spark)
@@ -107,5 +122,8 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     }
     slots = f"{store}/slots"
     written = K.publish(spark, {n: df for n, (_, df) in tables.items()}, slots, DAILY_WORKBOOK)
+    if cells:
+        published_slots = {n: K.read_slot(spark, slots, DAILY_WORKBOOK, n) for n in tables}
+        _publish_as_cells(spark, published_slots, DAILY_WORKBOOK, f"{store}/cells")
     published.refresh_patronage_history(spark, root, f"{store}/transport")
     return _manifest(spark, DAILY_WORKBOOK, {n: name for n, (name, _) in tables.items()}, written)

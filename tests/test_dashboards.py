@@ -25,3 +25,14 @@ def test_daily_refresh_publishes_each_slot(spark, small_root):
         "card_spending_index", "transit_patronage_refresh",
     ])
     assert K.read_cells(spark, f"{store}/transport") is not None
+
+
+def test_daily_refresh_as_cells(spark, small_root):
+    store = tempfile.mkdtemp(prefix="tallyline-dash-test-")
+    manifest = {r.slot: r.rows for r in dashboards.daily_dashboard_refresh(spark, small_root, store, cells=True).collect()}
+    cells = K.read_cells(spark, f"{store}/cells")
+    for slot, rows in manifest.items():
+        in_slot = cells.where(cells.sheet_no == slot)
+        assert in_slot.where(in_slot.row_no == 0).count() > 0
+        data_rows = in_slot.where(in_slot.row_no > 0).select("row_no").distinct().count()
+        assert data_rows <= rows
