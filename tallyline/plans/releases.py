@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import quarter_label, release_period_ok
 from tallyline.functions.numbers import PLAIN_NUMBER
 from tallyline.operators import series as S
+from tallyline.operators.clean import from_quarter
 from tallyline.operators.reshape import pivot_mean, residual
 from tallyline.sources import releases as R
 from tallyline.sources.tables import read_table
@@ -139,7 +140,7 @@ def _day(text: str):
 
 def labour_force_levels_of(typed: DataFrame) -> DataFrame:
     """Quarterly labour force, people outside it, working-age population and participation."""
-    q = _labour_quarters(typed).where(F.col("quarter_start") >= _day("2000-01-01"))
+    q = from_quarter(_labour_quarters(typed), "quarter_start", "2000 Q1")
     return _with_quarter(q).select(
         *QKEY, "quarter", "quarter_start",
         (F.col("labour_force") * 1000).alias("active_labour_force"),
@@ -157,7 +158,7 @@ def labour_force_growth_of(typed: DataFrame) -> DataFrame:
     q = _labour_quarters(typed)
     g = S.pct_change(q, ["labour_force"], 4, QKEY, "quarter_start", out={"labour_force": "growth_rate"})
     g = S.diff(g, ["labour_force"], 4, QKEY, "quarter_start", out={"labour_force": "growth_level"})
-    g = g.withColumn("growth_level", F.col("growth_level") * 1000).where(F.col("quarter_start") >= _day("2000-01-01"))
+    g = from_quarter(g.withColumn("growth_level", F.col("growth_level") * 1000), "quarter_start", "2000 Q1")
     return _with_quarter(g).select(*QKEY, "quarter", "quarter_start", "growth_rate", "growth_level")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import date_from_serial, quarter_label
 from tallyline.functions.numbers import round_half_even
 from tallyline.operators import series as S
+from tallyline.operators.clean import drop_sparse, filter_period
 from tallyline.sources import sheets as X
 from tallyline.sources.tables import read_table
 
@@ -51,9 +52,8 @@ def confidence_series(cells: DataFrame, since: str = "2000-01-01") -> DataFrame:
         files.where(F.col("row_no") >= 8),
         {1: ("__serial", X.cell_number()), 2: ("consumer_index", X.cell_number()), 3: ("business_confidence", X.cell_number())},
     )
-    present = sum(F.col(c).isNotNull().cast("int") for c in ["__serial", "consumer_index", "business_confidence"])
-    rows = rows.withColumn("date", date_from_serial("__serial"))
-    kept = rows.where((present >= 2) & (F.col("date") >= F.lit(since).cast("date")))
+    rows = drop_sparse(rows, 2, ["__serial", "consumer_index", "business_confidence"])
+    kept = filter_period(rows.withColumn("date", date_from_serial("__serial")), "date", start=since)
     return kept.select(
         X.office_of("file_name").alias("office"), "date", quarter_label("date").alias("quarter"),
         "consumer_index", "business_confidence",

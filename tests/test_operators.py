@@ -159,3 +159,17 @@ def test_windows_do_not_depend_on_partitioning(spark):
 @pytest.mark.parametrize("pattern,expected", [("dd-mmm", "dd-MMM"), ("yyyy-mm-dd", "yyyy-MM-dd")])
 def test_spreadsheet_date_patterns(pattern, expected):
     assert formats.spreadsheet_date_pattern(pattern) == expected
+
+
+def test_cleaning_operators(spark):
+    from tallyline.operators import clean
+
+    df = spark.createDataFrame(
+        [(dt.date(1999, 12, 31), 1.0, None, 0.0), (dt.date(2000, 1, 1), None, None, 2.0), (dt.date(2000, 4, 1), 3.0, 4.0, None)],
+        "d date, a double, b double, c double",
+    )
+    assert [r.d for r in clean.from_quarter(df, "d", "2000 Q1").orderBy("d").collect()] == [dt.date(2000, 1, 1), dt.date(2000, 4, 1)]
+    assert [r.d for r in clean.from_quarter(df, "d", "2000 Q2").collect()] == [dt.date(2000, 4, 1)]
+    assert clean.filter_period(df, "d", "2000-01-01", "2000-01-01").count() == 1
+    assert [r.d for r in clean.drop_sparse(df, 2, ["a", "b", "c"]).orderBy("d").collect()] == [dt.date(1999, 12, 31), dt.date(2000, 4, 1)]
+    assert [r.c for r in clean.blank_zeros(df, ["c"]).orderBy("d").collect()] == [None, 2.0, None]
