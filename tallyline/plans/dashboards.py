@@ -29,6 +29,8 @@ CHECKS_WORKBOOK = "data-checks"
 
 
 def _manifest(spark: SparkSession, workbook: str, names: Mapping[int, str], written: Mapping[int, str]) -> DataFrame:
+    """One row per published slot: workbook, slot, table name and rows, read
+    back from the committed versions (one job for all slots)."""
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(workbook).alias("workbook"), F.lit(slot).alias("slot"), F.lit(names[slot]).alias("table"),
@@ -43,6 +45,8 @@ def _manifest(spark: SparkSession, workbook: str, names: Mapping[int, str], writ
 
 
 def _land(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    """Write a shared input once and read it back: every table derived from it
+    scans the written copy, and its lineage is cut should an executor be lost."""
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
