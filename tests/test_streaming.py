@@ -108,3 +108,27 @@ def test_batch_without_traffic_rows(spark, small_root):
     pq.write_table(other, os.path.join(source, "part-001.parquet"))
     jobs.traffic_rolling_step(spark, source, state, max_files=1)
     assert canon_rows([tuple(r) for r in jobs.read_traffic_rolling(spark, state).collect()]) == before
+
+
+def test_continuous_trigger_processes_landed_files(spark, small_root):
+    from tallyline.sources import releases as R
+    from tallyline.streaming.incremental import ChangeLog, start_continuous, table_stream
+
+    work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
+    source = os.path.join(work, "landed", "release_rows.parquet")
+    chunks = _land_in_parts(os.path.join(small_root, "release_rows.parquet"), source, parts=2)
+    _write(chunks[0], source, 0)
+    log = ChangeLog(os.path.join(work, "typed"))
+    query = start_continuous(
+        table_stream(spark, source), lambda df, i: log.write(R.typed_release_rows(df), i),
+        os.path.join(work, "checkpoint"), interval="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        _write(chunks[1], source, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = R.typed_release_rows(spark.read.parquet(source))
+    got = log.read(spark).drop("batch_id")
+    assert canon_rows([tuple(r) for r in got.select(*want.columns).collect()]) == canon_rows([tuple(r) for r in want.collect()])
