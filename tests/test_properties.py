@@ -88,3 +88,19 @@ def test_year_overlay_matches_brute_force(spark, days):
         for i, (_, day, value) in enumerate(base):
             want.append((key, day, value, other[i][2] if i < len(other) else None))
     assert got == sorted(want)
+
+
+KEYED = st.sets(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 30)), min_size=1, max_size=50)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=KEYED, n=st.integers(0, 5), step=st.integers(1, 4))
+def test_skip_and_stride_match_brute_force(spark, rows, n, step):
+    df = spark.createDataFrame(sorted(rows), "key string, period int").repartition(3)
+    skipped = sorted(tuple(r) for r in series.skip_rows(df, n, ["key"], "period").collect())
+    strided = sorted(tuple(r) for r in series.every_nth(df, step, ["key"], "period").collect())
+    by_key = {}
+    for k, p in sorted(rows):
+        by_key.setdefault(k, []).append(p)
+    assert skipped == sorted((k, p) for k, ps in by_key.items() for p in ps[n:])
+    assert strided == sorted((k, p) for k, ps in by_key.items() for p in ps[::step])
