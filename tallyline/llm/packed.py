@@ -28,7 +28,7 @@ END = 1
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 1], np.int64)
 WIDTHS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0], np.int64)
 ESCAPE = len(COUNTS) - 1
-_CACHED = 400_000
+_CACHED = 1_000_000
 SHARD = "doc_id {}, shard int, start long, n_tokens long, blocks binary, words binary"
 
 

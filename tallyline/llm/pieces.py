@@ -22,7 +22,7 @@ TOKENIZER = "word_bpe_49k.json"
 FREQUENT = 1 << 18
 LIMIT = 2048
 _DISTINCT = 300_000
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _loaded: dict[str, Encoder] = {}
 
 
@@ -32,7 +32,10 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
 
@@ -44,13 +47,14 @@ class Encoder:
         return _loaded[path]
 
     def ids(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """Ids by pre-token. ASCII letters need no normalising but case, so they go straight to the model."""
+        """Ids by pre-token. Latin-1 letters need no normalising but case, so they go straight to the model."""
         out, rest = {}, []
-        tokenize = self.model.tokenize
+        tokenize, spelling, match = self.model.tokenize, self.spelling, _PLAIN.fullmatch
+        marks = {"": [], **{m: [t.id for t in tokenize(m)] for m in ".,"}}
         for word in words:
-            if plain := _PLAIN.fullmatch(word):
-                found = [t.id for t in tokenize(plain[1].decode().lower())]
-                out[word] = found + [t.id for t in tokenize(plain[2].decode())] if plain[2] else found
+            if plain := match(word.decode()):
+                letters, mark = plain.groups()
+                out[word] = [t.id for t in tokenize(letters.lower().translate(spelling))] + marks[mark]
             else:
                 rest.append(word)
         for start in range(0, len(rest), 20_000):
