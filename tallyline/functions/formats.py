@@ -29,8 +29,12 @@ def _round_away(x: Column, digits: int) -> Column:
 
 
 def format_number_text(c, pattern: str = "#,##0") -> Column:
-    """Render a number as a spreadsheet would show it under ``pattern``."""
+    """Render a number as a spreadsheet would show it under ``pattern``; NULL stays NULL."""
     x = _col(c).cast("double")
+    return F.when(x.isNotNull(), _number_text(x, pattern))
+
+
+def _number_text(x: Column, pattern: str) -> Column:
     if pattern in NUMBER_FORMATS:
         digits = NUMBER_FORMATS[pattern]
         r = _round_away(x, digits)

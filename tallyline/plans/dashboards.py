@@ -69,14 +69,14 @@ def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     """Ingest releases and feeds, compute the sixteen weekly tables and publish them
     (with ``cells``, also as display cells under ``<store>/cells``)."""
     store = store or storage.work_dir(spark, "weekly")
-    landed = f"{store}/landed"
+    landed = f"{store}/landed/{storage.new_version()}"
     R.write_release_table(releases.typed_releases(spark, root), f"{landed}/typed_releases")
     typed = spark.read.parquet(f"{landed}/typed_releases")
     obs = read_table(spark, root, "observations").where(F.col("resource_id").isin("BEN03", "INC04", "CRG01"))
     cur = _land(O.current_observations(obs), f"{landed}/current_observations", spark)
-    cells = read_table(spark, root, "sheet_cells")
-    checks = X.layout_report(cells)
-    good = X.valid_cells(cells)
+    sheets = read_table(spark, root, "sheet_cells")
+    checks = X.layout_report(sheets)
+    good = X.valid_cells(sheets)
     levels, growth = feeds.port_trade_levels_of(cur), feeds.port_trade_growth_of(cur)
     tables = {
         0: ("labour_force_levels", K.with_formats(releases.labour_force_levels_of(typed),
@@ -113,9 +113,9 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     (with ``cells``, also as display cells under ``<store>/cells``)."""
     store = store or storage.work_dir(spark, "daily")
     obs = read_table(spark, root, "observations").where(F.col("resource_id").isin("TRF01", "ARR02"))
-    cur = _land(O.current_observations(obs), f"{store}/landed/current_observations", spark)
-    cells = read_table(spark, root, "sheet_cells")
-    good = X.valid_cells(cells)
+    cur = _land(O.current_observations(obs), f"{store}/landed/{storage.new_version()}/current_observations", spark)
+    sheets = read_table(spark, root, "sheet_cells")
+    good = X.valid_cells(sheets)
     tables = {
         0: ("confidence_indices", workbooks.confidence_series(good, "2021-01-01")),
         1: ("mobility_smoothed", K.with_formats(mobility.mobility_smoothed(spark, root), {"retail": "0%"})),
@@ -130,4 +130,6 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
         published_slots = {n: K.read_slot(spark, slots, DAILY_WORKBOOK, n) for n in tables}
         _publish_as_cells(spark, published_slots, DAILY_WORKBOOK, f"{store}/cells")
     published.refresh_patronage_history(spark, root, f"{store}/transport")
-    return _manifest(spark, DAILY_WORKBOOK, {n: name for n, (name, _) in tables.items()}, written)
+    check_written = K.publish(spark, {0: X.layout_report(sheets)}, slots, CHECKS_WORKBOOK)
+    manifest = _manifest(spark, DAILY_WORKBOOK, {n: name for n, (name, _) in tables.items()}, written)
+    return manifest.unionByName(_manifest(spark, CHECKS_WORKBOOK, {0: "validate_workbooks"}, check_written))

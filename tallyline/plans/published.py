@@ -110,13 +110,16 @@ def transit_patronage_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def refreshed_history_cells(spark: SparkSession, root: str) -> DataFrame:
     """Cells of the refreshed history slots: the ``2022`` column rewritten,
-    every other column passed through unchanged."""
+    every other column passed through unchanged. A slot whose workbook failed
+    its layout check is passed through whole."""
+    good = X.valid_cells(read_table(spark, root, "sheet_cells"))
+    fresh = fresh_patronage(good, 2022).select("workbook").distinct()
     cells = _cells(spark, root)
     slot = cells.where(F.col("workbook").contains(TRANSPORT) & (F.col("sheet_no") == HISTORY_SLOT))
     col2022 = slot.where((F.col("row_no") == 0) & (F.col("cell_text") == "2022")).select(
         "workbook", F.col("col_no").alias("__c")
-    )
-    table = transit_patronage_refresh(spark, root)
+    ).join(fresh, "workbook", "left_semi")
+    table = refreshed_history(good, cells)
     new = table.join(col2022, "workbook", "inner").select(
         "workbook", F.lit(HISTORY_SLOT).alias("sheet_no"), "row_no", F.col("__c").alias("col_no"),
         F.coalesce(format_number_text("v2022", "#,##0"), F.lit("")).alias("cell_text"),

@@ -21,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="tallyline-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)

@@ -43,11 +43,11 @@ def long_rows(lines: DataFrame) -> DataFrame:
     col_no, header and value (plain decimal number, else NULL)."""
     split = split_lines(lines)
     header = split.where(F.col("line_no") == 1).select(
-        "file_name", F.posexplode(F.slice("fields", 3, 1 << 20)).alias("col_no", "header")
+        "file_name", F.posexplode(F.slice("fields", 3, F.greatest(F.size("fields") - 2, F.lit(0)))).alias("col_no", "header")
     )
     body = split.where(F.col("line_no") != 1).select(
         "file_name", "line_no", F.col("fields")[0].alias("row_label"),
-        F.posexplode(F.slice("fields", 3, 1 << 20)).alias("col_no", "__text"),
+        F.posexplode(F.slice("fields", 3, F.greatest(F.size("fields") - 2, F.lit(0)))).alias("col_no", "__text"),
     )
     joined = body.join(header, ["file_name", "col_no"], "left")
     return joined.select(

@@ -22,14 +22,15 @@ def test_daily_refresh_publishes_each_slot(spark, small_root):
     manifest = dashboards.daily_dashboard_refresh(spark, small_root, store).collect()
     assert sorted(r.table for r in manifest) == sorted([
         "confidence_indices", "mobility_smoothed", "road_traffic_overlay", "border_arrivals_overlay",
-        "card_spending_index", "transit_patronage_refresh",
+        "card_spending_index", "transit_patronage_refresh", "validate_workbooks",
     ])
     assert K.read_cells(spark, f"{store}/transport") is not None
 
 
 def test_daily_refresh_as_cells(spark, small_root):
     store = tempfile.mkdtemp(prefix="tallyline-dash-test-")
-    manifest = {r.slot: r.rows for r in dashboards.daily_dashboard_refresh(spark, small_root, store, cells=True).collect()}
+    published = dashboards.daily_dashboard_refresh(spark, small_root, store, cells=True).collect()
+    manifest = {r.slot: r.rows for r in published if r.workbook == dashboards.DAILY_WORKBOOK}
     cells = K.read_cells(spark, f"{store}/cells")
     for slot, rows in manifest.items():
         in_slot = cells.where(cells.sheet_no == slot)
