@@ -146,6 +146,6 @@ def leak_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_leaking(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
-    rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(*docs.columns).alias("own")), "rows")
-    leaking = find_leaks(rows, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
+    rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("own")), "rows")
+    leaking = find_leaks(rows.select("doc_id", "own.text"), spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
     return rows.join(leaking, "doc_id", "left_anti").select("own.*")

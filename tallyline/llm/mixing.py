@@ -106,6 +106,6 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str = "") -> DataFrame:
     """The documents of the mix, each as often as the mix takes it, rounded to whole documents."""
-    rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "source", F.struct(*docs.columns).alias("own")), "rows")
-    copies = mix(rows).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
+    rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("own")), "rows")
+    copies = mix(rows.select("doc_id", "own.text", "own.source")).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
     return rows.join(copies, "doc_id").select("own", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("own.*")

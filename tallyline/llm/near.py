@@ -204,6 +204,6 @@ def near_report(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one(spark: SparkSession, docs: DataFrame, root: str = "") -> DataFrame:
     """One document of each class, with all its columns."""
-    rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("text"), F.struct(*docs.columns).alias("own")), "rows")
-    first = near_classes(rows).groupBy("class_id").agg(F.min("doc_id").alias("doc_id"))
+    rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("own")), "rows")
+    first = near_classes(rows.select("doc_id", "own.text")).groupBy("class_id").agg(F.min("doc_id").alias("doc_id"))
     return rows.join(first, "doc_id", "left_semi").select("own.*")
