@@ -150,13 +150,24 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _candidates(signed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of texts that share a band: each member with the band's leaders, which are drawn by salted hashes."""
-    banded = nodes.join(signed.select("row", "bands"), "row").select("row", F.explode("bands").alias("band"))
-    drawn = [F.min(F.struct(F.xxhash64("row", F.lit(k)), "row"))["row"].alias(f"l{k}") for k in range(LEADERS)]
-    leaders = banded.groupBy("band").agg(F.count("*").alias("n"), *drawn).where("n > 1").drop("n")
-    led = banded.join(leaders, "band").select("row", F.explode(F.array(*[f"l{k}" for k in range(LEADERS)])).alias("leader"))
-    return led.where("row != leader").select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+def _candidates(banded: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of texts that share a band but no label: each member with the band's leaders, drawn by salted hashes.
+
+    ``banded`` has ``row, label, band``. A band whose members all have one label gives no pairs.
+    """
+    drawn = [F.min(F.struct(F.xxhash64("row", F.lit(k)), "row", "label")).alias(f"l{k}") for k in range(leaders)]
+    led = banded.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), *drawn).where("low != high")
+    led = led.select("band", F.array_distinct(F.array(*[F.struct(f"l{k}.row", f"l{k}.label") for k in range(leaders)])).alias("leaders"))
+    others = F.filter("leaders", lambda x: x["label"] != F.col("label"))
+    met = banded.join(led, "band").select("row", F.explode(others).alias("x")).select("row", F.col("x.row").alias("leader"))
+    return met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+
+
+def _likely(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree well enough to compare their texts."""
+    left, right = (bags.select(F.col("row").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
+    likely = pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(_agreeing, "a long, b long, estimate double")
+    return save(likely.where(F.col("estimate") >= ESTIMATE), "likely")
 
 
 def _checked(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -178,19 +189,18 @@ def near_classes(docs: DataFrame) -> DataFrame:
     signed = numbered.mapInArrow(_sign, f"doc_id {kind}, row long, text_key binary, bands array<long>, signature binary, bag binary")
     signed = save(signed, "signatures")
     copies = save(signed.groupBy("text_key").agg(F.min("row").alias("node"), F.count("*").alias("n")), "copies")
-    pairs = save(_candidates(signed, copies.select(F.col("node").alias("row"))), "pairs")
+    banded = copies.select(F.col("node").alias("row")).join(signed.select("row", "bands"), "row").select("row", F.explode("bands").alias("band"))
+    # First each text with one leader a band, and of these its likeliest only, which gathers most of a large group.
+    pairs = save(_candidates(banded.withColumn("label", F.col("row")), 1), "pairs")
     used = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
     bags = save(signed.select("row", "signature", "bag").join(used, "row", "left_semi"), "bags")
-    left, right = (bags.select(F.col("row").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
-    likely = pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(_agreeing, "a long, b long, estimate double")
-    likely = save(likely.where(F.col("estimate") >= ESTIMATE), "likely")
-    # First the likeliest pair of each text, then every pair that would still join two classes.
-    best = likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a"))
+    likely = _likely(pairs, bags)
+    best = [likely.groupBy(x).agg(F.max(F.struct("estimate", y))[y].alias(y)).select("a", "b") for x, y in ("ab", "ba")]
+    best = best[0].union(best[1]).distinct()
     links = _checked(best, bags)
-    labels = components(links)
-    la, lb = (labels.select(F.col("node").alias(c), F.col("label").alias(f"l{c}")) for c in "ab")
-    known = F.coalesce(F.col("la") == F.col("lb"), F.lit(False))
-    apart = likely.join(best, ["a", "b"], "left_anti").join(la, "a", "left").join(lb, "b", "left").where(~known)
+    # Then more leaders, only for texts of other classes.
+    known = banded.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("label", F.coalesce("label", "row"))
+    apart = _likely(_candidates(known, LEADERS), bags).join(best, ["a", "b"], "left_anti")
     labels = components(links.union(_checked(apart, bags)))
     classes = copies.join(labels, "node", "left").withColumn("class_id", F.coalesce("label", "node"))
     sizes = classes.groupBy("class_id").agg(F.sum("n").alias("n_copies"))
