@@ -122,9 +122,12 @@ class ChangeLog:
             out = out.where(F.col("bucket").isin(list(buckets)))
         return out
 
-    def read_latest(self, spark: SparkSession, upto: int | None = None, buckets=None) -> DataFrame | None:
-        """The newest row per key (optionally of some buckets only)."""
+    def read_latest(self, spark: SparkSession, schema=None, upto: int | None = None, buckets=None) -> DataFrame | None:
+        """The newest row per key (optionally of some buckets only); with ``schema``,
+        an empty frame when nothing was written yet."""
         df = self.read(spark, upto=upto, buckets=buckets)
+        if df is None and schema is not None:
+            return spark.createDataFrame([], schema)
         if df is None or self.keys is None:
             return df
         out = latest_per_batch(df, self.keys)

@@ -28,6 +28,23 @@ from tallyline.sources.tables import table_path
 from tallyline.streaming.incremental import ChangeLog, run_available_now, table_stream
 
 
+# Result columns, for reads before any batch has written.
+RELEASE_SHAPE = (
+    "archive string, member string, line_no long, series_reference string, period date, quarter string, value double, "
+    "suppressed string, status string, units string, magnitude int, subject string, group_name string, "
+    "series_title_1 string, series_title_2 string, series_title_3 string, series_title_4 string, series_title_5 string"
+)
+RECORD_SHAPE = (
+    "page_id long, rec_no int, service string, endpoint string, resource_id string, geo string, label1 string, "
+    "label2 string, measure string, unit string, null_reason string, period date, value double"
+)
+FETCH_SHAPE = "page_id long, request_url string, fetched_at timestamp_ntz"
+VALUE_SHAPE = (
+    "service string, resource_id string, geo string, label1 string, label2 string, measure string, period date, value double"
+)
+MOBILITY_SHAPE = ", ".join([*(f"{c} string" for c in M.PLACE), "date date", *(f"{c} double" for c in M.MEASURES)])
+
+
 # --- release rows: stateless typing ----------------------------------------------
 
 
@@ -43,7 +60,7 @@ def release_ingest_step(spark: SparkSession, source: str, state: str, max_files:
 
 
 def read_release_ingest(spark: SparkSession, state: str) -> DataFrame:
-    df = ChangeLog(f"{state}/typed").read(spark)
+    df = ChangeLog(f"{state}/typed").read(spark, RELEASE_SHAPE)
     return df.select(*R.TYPED_COLUMNS)
 
 
@@ -58,15 +75,15 @@ def stream_release_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_ingest_step(spark: SparkSession, source: str, state: str, max_files: int | None = None) -> None:
-    """Explode counted pages into records tagged with their fetch; log the rest."""
-    records_log, quarantine_log = ChangeLog(f"{state}/records"), ChangeLog(f"{state}/quarantine")
+    """Explode counted pages into records and log every fetch, also those without records."""
+    records_log, fetches_log = ChangeLog(f"{state}/records"), ChangeLog(f"{state}/fetches")
+    quarantine_log = ChangeLog(f"{state}/quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = P.parsed_pages(batch)
         counted = parsed.where(F.col("counted"))
-        recs = P.explode_records(counted.select("page_id", "service", "endpoint", "records"))
-        tags = counted.select("page_id", "request_url", "fetched_at")
-        records_log.write(recs.join(tags, "page_id"), batch_id)
+        records_log.write(P.explode_records(counted), batch_id)
+        fetches_log.write(counted.select("page_id", "request_url", "fetched_at"), batch_id)
         quarantine_log.write(
             parsed.where(~F.col("counted")).select("page_id", "service", "request_url", "fetched_at", "http_status"),
             batch_id,
@@ -77,12 +94,9 @@ def page_ingest_step(spark: SparkSession, source: str, state: str, max_files: in
 
 def read_page_ingest(spark: SparkSession, state: str) -> DataFrame:
     """Records of the winning fetch of every URL (latest fetch, then highest page)."""
-    recs = ChangeLog(f"{state}/records").read(spark)
-    fetches = recs.select("request_url", "fetched_at", "page_id").distinct()
-    winners = fetches.groupBy("request_url").agg(
-        F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
-    )
-    return recs.join(winners, ["request_url", "page_id"], "left_semi").select(*P.RECORD_COLUMNS)
+    recs = ChangeLog(f"{state}/records").read(spark, RECORD_SHAPE)
+    winners = P.winning_pages(ChangeLog(f"{state}/fetches").read(spark, FETCH_SHAPE), "request_url")
+    return recs.join(winners, "page_id", "left_semi").select(*P.RECORD_COLUMNS)
 
 
 def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +136,7 @@ def latest_observations_step(
 
 
 def read_latest_observations(spark: SparkSession, state: str) -> DataFrame:
-    return ChangeLog(f"{state}/current", O.KEY).read_latest(spark).select(*O.CURRENT_COLUMNS)
+    return ChangeLog(f"{state}/current", O.KEY).read_latest(spark, f"{VALUE_SHAPE}, unit string, fetched_at timestamp_ntz").select(*O.CURRENT_COLUMNS)
 
 
 def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +186,7 @@ def _match(left: DataFrame, right: DataFrame, cols):
 
 
 def read_traffic_rolling(spark: SparkSession, state: str) -> DataFrame:
-    return ChangeLog(f"{state}/means", O.KEY).read_latest(spark).select(*O.KEY, "value", "avg_7")
+    return ChangeLog(f"{state}/means", O.KEY).read_latest(spark, f"{VALUE_SHAPE}, avg_7 double").select(*O.KEY, "value", "avg_7")
 
 
 def stream_traffic_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +229,7 @@ def mobility_step(
 
 
 def read_mobility(spark: SparkSession, state: str) -> DataFrame:
-    means = ChangeLog(f"{state}/means", [*M.PLACE, "date"]).read_latest(spark)
+    means = ChangeLog(f"{state}/means", [*M.PLACE, "date"]).read_latest(spark, MOBILITY_SHAPE)
     return means.select(*M.PLACE, "date", *M.MEASURES)
 
 

@@ -132,3 +132,34 @@ def test_continuous_trigger_processes_landed_files(spark, small_root):
     want = R.typed_release_rows(spark.read.parquet(source))
     got = log.read(spark).drop("batch_id")
     assert canon_rows([tuple(r) for r in got.select(*want.columns).collect()]) == canon_rows([tuple(r) for r in want.collect()])
+
+
+READS = [
+    (jobs.read_release_ingest, releases.ingest_release_archives),
+    (jobs.read_page_ingest, pages.ingest_observation_pages),
+    (jobs.read_latest_observations, feeds.current_observations),
+    (jobs.read_traffic_rolling, feeds.rolling_mean_daily),
+    (jobs.read_mobility, mobility.mobility_rolling_all),
+]
+
+
+@pytest.mark.parametrize("read,batch_job", READS, ids=[r[0].__name__ for r in READS])
+def test_reads_before_any_batch_are_empty(spark, small_root, tmp_path, read, batch_job):
+    got = read(spark, str(tmp_path))
+    assert got.count() == 0
+    assert got.dtypes == batch_job(spark, small_root).dtypes
+
+
+def test_later_fetch_without_records_removes_earlier_ones(spark, tmp_path):
+    """The pages are made up for this test."""
+    shape = (
+        "page_id long, service string, endpoint string, entity string, request_url string, "
+        "fetched_at timestamp_ntz, http_status int, body string"
+    )
+    source = str(tmp_path / "feed_pages.parquet")
+    for page_id, body in [(1, '{"value":[{"ResourceID":"R","Value":1}]}'), (2, '{"value":[]}')]:
+        page = spark.sql(f"select timestamp_ntz'2024-01-0{page_id} 00:00:00' t").first().t
+        row = (page_id, "svc", "ep", "ent", "u", page, 200, body)
+        spark.createDataFrame([row], shape).write.mode("append").parquet(source)
+        jobs.page_ingest_step(spark, source, str(tmp_path / "state"))
+        assert jobs.read_page_ingest(spark, str(tmp_path / "state")).count() == 2 - page_id
