@@ -6,7 +6,8 @@ keeps the earliest point whose level lies under the shingle's count. Levels are
 grouped in shells that double in width, so a count costs its logarithm, and two
 texts agree in a register with the probability of their weighted Jaccard
 similarity. Texts that agree in a whole band of registers are candidates;
-a candidate pair counts once its multisets overlap by the threshold.
+a candidate pair counts once its multisets overlap by the threshold. Candidates
+already in one class are not compared again, all others are.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from tallyline.llm.words import Words, chunks, mix, save
 
 SHINGLE, SIMILARITY = 5, 0.8
 REGISTERS, BAND = 80, 4
-LEADERS = 6
-#: Pairs whose signatures agree less than this are not compared further; four standard deviations under the threshold.
+BLOCK = 256
+#: Leaders whose signatures agree less than this with a text are not compared with it at first; four standard deviations under the threshold.
 ESTIMATE = 0.62
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_CELLS = 4 << 20
 
 
 def shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,17 +152,67 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _candidates(banded: DataFrame, leaders: int) -> DataFrame:
-    """Pairs of texts that share a band but no label: each member with the band's leaders, drawn by salted hashes.
+def _candidates(banded: DataFrame) -> DataFrame:
+    """Each text of ``row, band`` with the leader of each of its bands, drawn by hash."""
+    led = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("row"), "row"))["row"].alias("leader"), F.count("*").alias("n")).where("n > 1")
+    met = banded.join(led.select("band", "leader"), "band").where("row != leader")
+    return met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+
+
+def similarities(bags: list[bytes], left: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text marked ``left`` with each of the others.
 
-    ``banded`` has ``row, label, band``. A band whose members all have one label gives no pairs.
+    The n-th occurrence of a shingle counts as an element of its own, so shared
+    elements are a product of 0/1 matrices, built a bounded number of cells at a time.
     """
-    drawn = [F.min(F.struct(F.xxhash64("row", F.lit(k)), "row", "label")).alias(f"l{k}") for k in range(leaders)]
-    led = banded.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), *drawn).where("low != high")
-    led = led.select("band", F.array_distinct(F.array(*[F.struct(f"l{k}.row", f"l{k}.label") for k in range(leaders)])).alias("leaders"))
-    others = F.filter("leaders", lambda x: x["label"] != F.col("label"))
-    met = banded.join(led, "band").select("row", F.explode(others).alias("x")).select("row", F.col("x.row").alias("leader"))
-    return met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+    owner, element = [], []
+    for i, (values, counts) in enumerate(map(_bag, bags)):
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        element.append(np.repeat(values, counts).astype(np.uint64) | nth.astype(np.uint64) << np.uint64(32))
+        owner.append(np.full(len(nth), i))
+    owner, (_, code) = np.concatenate(owner), np.unique(np.concatenate(element), return_inverse=True)
+    sizes = np.bincount(owner, minlength=len(bags)).astype(np.float64)
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    both = np.zeros((left.sum(), (~left).sum()))
+    step = max(1, _CELLS // len(bags))
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, step):
+        some = slice(*np.searchsorted(code, (start, start + step)))
+        grid = np.zeros((len(bags), min(step, int(code[-1]) + 1 - start)), np.float32)
+        grid[owner[some], code[some] - start] = 1
+        both += grid[left] @ grid[~left].T
+    return both / np.maximum(1, sizes[left][:, None] + sizes[~left] - both)
+
+
+def _meet(block: pa.Table) -> pa.Table:
+    """Links that join different classes in one block; two classes get one link at most."""
+    left = block["left"].to_numpy()
+    row, label = block["row"].to_numpy(), block["label"].to_numpy()
+    i, j = np.nonzero(similarities(block["bag"].to_pylist(), left) >= SIMILARITY)
+    i, j = np.flatnonzero(left)[i], np.flatnonzero(~left)[j]
+    apart = label[i] != label[j]
+    pairs = np.stack([label[i], label[j]], 1)[apart]
+    first = np.unique(np.sort(pairs, axis=1), axis=0, return_index=True)[1]
+    return pa.table({"a": row[i[apart][first]], "b": row[j[apart][first]]})
+
+
+def _links_between(known: DataFrame, bags: DataFrame) -> DataFrame:
+    """``a, b``: links between the classes that share a band; every two such texts are compared.
+
+    ``known`` has ``row, label, band``. The largest class of a band need not
+    meet itself, so only the texts outside it are set against all members. Both
+    sides are dealt into blocks of about :data:`BLOCK` texts, one pair of blocks
+    a group, so no group grows with the band.
+    """
+    counted = known.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
+    bands = counted.agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    bands = save(bands.select("band", "main.label", F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("lefts"), F.ceil(F.col("n") / BLOCK).alias("rights")).withColumnRenamed("label", "main"), "bands")
+    own = [F.pmod(F.xxhash64("row", F.lit(side)), side) for side in ("lefts", "rights")]
+    as_right = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda k: F.struct(k.alias("i"), own[1].alias("j"), F.lit(False).alias("left")))
+    as_left = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda k: F.struct(own[0].alias("i"), k.alias("j"), F.lit(True).alias("left")))
+    seats = F.when(F.col("label") == F.col("main"), as_right).otherwise(F.concat(as_right, as_left))
+    dealt = known.join(bands, "band").select("row", "label", "band", F.explode(seats).alias("x")).select("row", "label", "band", "x.*")
+    return save(dealt.join(bags.select("row", "bag"), "row").groupBy("band", "i", "j").applyInArrow(_meet, "a long, b long").distinct(), "links")
 
 
 def _likely(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -190,21 +242,19 @@ def near_classes(docs: DataFrame) -> DataFrame:
     signed = save(signed, "signatures")
     copies = save(signed.groupBy("text_key").agg(F.min("row").alias("node"), F.count("*").alias("n")), "copies")
     banded = copies.select(F.col("node").alias("row")).join(signed.select("row", "bands"), "row").select("row", F.explode("bands").alias("band"))
-    # First each text with one leader a band, and of these its likeliest only, which gathers most of a large group.
-    pairs = save(_candidates(banded.withColumn("label", F.col("row")), 1), "pairs")
+    # First each text with the leaders of its bands, and of these its likeliest only, which gathers most of a large group.
+    pairs = save(_candidates(banded), "pairs")
     used = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
     bags = save(signed.select("row", "signature", "bag").join(used, "row", "left_semi"), "bags")
     likely = _likely(pairs, bags)
     best = [likely.groupBy(x).agg(F.max(F.struct("estimate", y))[y].alias(y)).select("a", "b") for x, y in ("ab", "ba")]
-    best = best[0].union(best[1]).distinct()
-    links = _checked(best, bags)
-    # Then more leaders, only for texts of other classes.
+    links = _checked(best[0].union(best[1]).distinct(), bags)
+    # Then all texts of a band that are still in different classes.
     known = banded.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("label", F.coalesce("label", "row"))
-    apart = _likely(_candidates(known, LEADERS), bags).join(best, ["a", "b"], "left_anti")
-    labels = components(links.union(_checked(apart, bags)))
-    classes = copies.join(labels, "node", "left").withColumn("class_id", F.coalesce("label", "node"))
-    sizes = classes.groupBy("class_id").agg(F.sum("n").alias("n_copies"))
-    return signed.select("doc_id", "text_key").join(classes.select("text_key", "class_id"), "text_key").join(sizes, "class_id").select("doc_id", "class_id", "n_copies")
+    labels = components(links.union(_links_between(save(known, "known"), bags)))
+    classes = save(copies.join(labels, "node", "left").withColumn("class_id", F.coalesce("label", "node")), "classes")
+    sizes = save(classes.groupBy("class_id").agg(F.sum("n").alias("n_copies")), "class-sizes")
+    return signed.select("doc_id", "text_key").join(classes.select("text_key", "class_id").join(sizes, "class_id"), "text_key").select("doc_id", "class_id", "n_copies")
 
 
 def near_report(spark: SparkSession, root: str) -> DataFrame:
