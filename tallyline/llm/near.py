@@ -185,19 +185,16 @@ def similarities(bags: list[bytes], left: np.ndarray) -> np.ndarray:
 
 
 def _meet(block: pa.Table) -> pa.Table:
-    """Links that join different classes in one block; two classes get one link at most."""
-    left = block["left"].to_numpy()
-    row, label = block["row"].to_numpy(), block["label"].to_numpy()
+    """Pairs of different classes with near copies in one block."""
+    left, label = block["left"].to_numpy(), block["label"].to_numpy()
     i, j = np.nonzero(similarities(block["bag"].to_pylist(), left) >= SIMILARITY)
-    i, j = np.flatnonzero(left)[i], np.flatnonzero(~left)[j]
-    apart = label[i] != label[j]
-    pairs = np.stack([label[i], label[j]], 1)[apart]
-    first = np.unique(np.sort(pairs, axis=1), axis=0, return_index=True)[1]
-    return pa.table({"a": row[i[apart][first]], "b": row[j[apart][first]]})
+    pairs = np.sort(np.stack([label[left][i], label[~left][j]], 1), axis=1)
+    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _links_between(known: DataFrame, bags: DataFrame) -> DataFrame:
-    """``a, b``: links between the classes that share a band; every two such texts are compared.
+    """Labels ``a, b`` of classes with near copies in a common band; every two texts of different classes there are compared.
 
     ``known`` has ``row, label, band``. The largest class of a band need not
     meet itself, so only the texts outside it are set against all members. Both
@@ -212,7 +209,7 @@ def _links_between(known: DataFrame, bags: DataFrame) -> DataFrame:
     as_left = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda k: F.struct(own[0].alias("i"), k.alias("j"), F.lit(True).alias("left")))
     seats = F.when(F.col("label") == F.col("main"), as_right).otherwise(F.concat(as_right, as_left))
     dealt = known.join(bands, "band").select("row", "label", "band", F.explode(seats).alias("x")).select("row", "label", "band", "x.*")
-    return save(dealt.join(bags.select("row", "bag"), "row").groupBy("band", "i", "j").applyInArrow(_meet, "a long, b long").distinct(), "links")
+    return save(dealt.join(bags.select("row", "bag"), "row").drop("row").groupBy("band", "i", "j").applyInArrow(_meet, "a long, b long").distinct(), "links")
 
 
 def _likely(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -251,8 +248,11 @@ def near_classes(docs: DataFrame) -> DataFrame:
     links = _checked(best[0].union(best[1]).distinct(), bags)
     # Then all texts of a band that are still in different classes.
     known = banded.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("label", F.coalesce("label", "row"))
-    labels = components(links.union(_links_between(save(known, "known"), bags)))
-    classes = save(copies.join(labels, "node", "left").withColumn("class_id", F.coalesce("label", "node")), "classes")
+    known = save(known, "known")
+    merged = components(_links_between(known, bags)).select(F.col("node").alias("label"), F.col("label").alias("class_id"))
+    labels = known.select(F.col("row").alias("node"), "label").distinct().join(merged, "label", "left")
+    classes = copies.join(labels, "node").select("text_key", "n", F.coalesce("class_id", "label").alias("class_id"))
+    classes = save(classes, "classes")
     sizes = save(classes.groupBy("class_id").agg(F.sum("n").alias("n_copies")), "class-sizes")
     return signed.select("doc_id", "text_key").join(classes.select("text_key", "class_id").join(sizes, "class_id"), "text_key").select("doc_id", "class_id", "n_copies")
 
