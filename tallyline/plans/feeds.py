@@ -243,13 +243,14 @@ def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.isnan("value"), n).otherwise(0)).alias("nan_values"),
         F.sum(F.when(F.col("__p").isNotNull() & late, n).otherwise(0)).alias("late_rows"),
     )
+    # Straight from the records: two fetch times make a revision, and both ends are combined map-side.
     revised = (
-        rows.where(F.col("__p").isNotNull())
+        obs.withColumn("__p", O.feed_period("period"))
+        .where(F.col("__p").isNotNull())
         .groupBy("service", "resource_id", "geo", "label1", "label2", "measure", "__p")
-        .agg(F.count_distinct("fetched_at").alias("__versions"))
-        .where(F.col("__versions") >= 2)
+        .agg((F.min("fetched_at") < F.max("fetched_at")).alias("__revised"))
         .groupBy("service", "resource_id")
-        .agg(F.count(F.lit(1)).alias("revised_keys"))
+        .agg(F.count_if("__revised").alias("revised_keys"))
     )
     out = counts.join(revised, ["service", "resource_id"], "left").fillna(0, ["revised_keys"])
     return out.select(

@@ -88,3 +88,31 @@ SELECT page_id, service, request_url, fetched_at, http_status,
 FROM feed_pages
 WHERE NOT COALESCE(http_status = 200 AND json_valid(body) AND json_type(body, '$.value') = 'ARRAY', false)
 """
+
+PAGE_FETCH_STATUS_SQL = PAGES_CTE + """
+, own AS (
+  SELECT service, request_url AS url, count(*) AS attempts, bool_or(counted) AS landed,
+    arg_max(http_status, (fetched_at, page_id)) AS last_status, max(fetched_at) AS last_attempt_at
+  FROM p GROUP BY ALL),
+pages AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY service, request_url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM p WHERE counted) WHERE rn = 1),
+links AS (
+  SELECT service, next_link AS url, min(request_url) AS linked_from FROM pages WHERE next_link <> '' GROUP BY ALL)
+SELECT service, url, CASE WHEN landed THEN 'landed' WHEN attempts > 0 THEN 'failed' ELSE 'unfetched' END AS state,
+  COALESCE(attempts, 0) AS attempts, last_status, last_attempt_at, linked_from
+FROM own FULL JOIN links USING (service, url)
+"""
+
+REGIONAL_PRICE_INDEX_SQL = "WITH recs AS (" + INGEST_OBSERVATION_PAGES_SQL + """),
+monthly AS (
+  SELECT service, geo, label1, CAST(date_trunc('month', period) AS DATE) AS month, avg(value) AS price FROM recs
+  WHERE resource_id = 'PRC11' AND geo IS NOT NULL AND label1 IS NOT NULL AND period IS NOT NULL AND value > 0 GROUP BY ALL),
+base AS (SELECT service, geo, label1, avg(price) AS base FROM monthly WHERE year(month) = 2019 GROUP BY ALL),
+i AS (
+  SELECT service, geo, month, count(*) AS items, 100 * exp(avg(ln(price / base))) AS price_index
+  FROM monthly JOIN base USING (service, geo, label1) GROUP BY ALL)
+SELECT i.service, i.geo, i.month, i.items, i.price_index, i.price_index / e.price_index - 1 AS annual_change
+FROM i LEFT JOIN i e ON e.service = i.service AND e.geo = i.geo AND e.month = i.month - INTERVAL 1 YEAR
+"""
