@@ -185,12 +185,25 @@ def similarities(bags: list[bytes], left: np.ndarray) -> np.ndarray:
 
 
 def _meet(block: pa.Table) -> pa.Table:
-    """Pairs of different classes with near copies in one block."""
+    """Links between different classes with near copies in one block, no more than it takes to connect them."""
     left, label = block["left"].to_numpy(), block["label"].to_numpy()
     i, j = np.nonzero(similarities(block["bag"].to_pylist(), left) >= SIMILARITY)
     pairs = np.sort(np.stack([label[left][i], label[~left][j]], 1), axis=1)
-    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    above: dict[int, int] = {}
+    links = []
+    for pair in np.unique(pairs, axis=0).tolist():
+        low, high = sorted(_top(above, x) for x in pair)
+        if low != high:
+            above[high] = low
+            links.append((high, low))
+    return pa.table([pa.array(x, pa.int64()) for x in (zip(*links, strict=True) if links else ((), ()))], ["a", "b"])
+
+
+def _top(above: dict[int, int], x: int) -> int:
+    while x in above:
+        above[x] = above.get(above[x], above[x])
+        x = above[x]
+    return x
 
 
 def _links_between(known: DataFrame, bags: DataFrame) -> DataFrame:
