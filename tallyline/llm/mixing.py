@@ -105,7 +105,12 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str = "") -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it, rounded to whole documents."""
+    """The documents of the mix, each as often as the mix takes it, in whole documents.
+
+    A document taken 1.3 times comes twice with a seeded chance of 0.3, else
+    once, so the expected words of every source are those of the mix.
+    """
     rows = save(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("own")), "rows")
-    copies = mix(rows.select("doc_id", "own.text", "own.source")).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("copies")), 32) / (1 << 32)
+    copies = mix(rows.select("doc_id", "own.text", "own.source")).where("size > 0").select("doc_id", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies")).where("copies > 0")
     return rows.join(copies, "doc_id").select("own", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("own.*")
