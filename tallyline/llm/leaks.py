@@ -8,6 +8,8 @@ along their common diagonal.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +25,32 @@ _FILTER_BITS = 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and first word of every spaced seed that fits in its row."""
+def masks(size: int) -> tuple[tuple[int, ...], ...]:
+    """Masks for items of ``size`` words; for those under :data:`WINDOW`, one skips all words that may differ.
+
+    A short item is cut into two parts more than words may differ, and each
+    mask leaves out as many parts as words may differ.
+    """
+    if size >= WINDOW:
+        return MASKS
+    differing = sum(size - k >= AGREEING * size for k in range(1, size))
+    parts = [p.tolist() for p in np.array_split(np.arange(size), differing + 2 if differing else 1)]
+    return tuple(tuple(k for part in kept for k in part) for kept in combinations(parts, len(parts) - differing))
+
+
+def seeds(words: Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row, first word and item size of every spaced seed that fits in its row, for items of these sizes."""
     row = words.row_of_word()
-    found = []
-    for number, mask in enumerate(MASKS):
-        span = mask[-1]
-        n = max(0, len(row) - span)
-        total = np.full(n, number, np.uint64)
-        for k in mask:
-            total = (total + words.hashes[k : k + n]) * _ODD
-        at = np.flatnonzero(row[:n] == row[span : span + n])
-        found.append((mix(total[at]), row[at], at))
+    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
+    for size in sizes:
+        for number, mask in enumerate(masks(size)):
+            span = mask[-1] if size >= WINDOW else size - 1
+            n = max(0, len(row) - span)
+            total = np.full(n, size * 16 + number, np.uint64)
+            for k in mask:
+                total = (total + words.hashes[k : k + n]) * _ODD
+            at = np.flatnonzero(row[:n] == row[span : span + n])
+            found.append((mix(total[at]), row[at], at, np.full(len(at), size)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -51,7 +67,9 @@ def _items(batches):
     for batch in batches:
         for part in chunks(batch, "text"):
             words = Words(part["text"], lower=True)
-            found, row, at = seeds(words)
+            found, row, at, size = seeds(words, range(1, WINDOW + 1))
+            own = size == np.minimum(words.counts, WINDOW)[row]
+            found, row, at = found[own], row[own], at[own]
             order = np.argsort(row, kind="stable")
             cut = np.searchsorted(row[order], np.arange(len(part) + 1)).astype(np.int32)
             first = at - words.rows[row]
@@ -91,14 +109,16 @@ def _verify(batches):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``row, doc_id, item_id, start_word, n_words, n_equal`` of every benchmark item found in a document.
 
-    Case of ASCII letters is ignored. Null or empty texts and items under ten
-    words have no seeds of every mask and match by those that fit, or not at
-    all; repeated rows are each reported; empty tables give an empty result.
+    Case of ASCII letters is ignored. Null and empty texts and items match
+    nothing; repeated rows are each reported; empty tables give an empty result.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((benchmark, "item_id"), (docs, "doc_id"))]
     items = save(benchmark.select("item_id", "text").mapInArrow(_items, f"item_id {kinds[0]}, item_words array<long>, seed array<long>, item_at array<int>").withColumn("item", F.monotonically_increasing_id()), "items")
     planted = items.select("item", F.explode(F.arrays_zip("seed", "item_at")).alias("x")).select("item", "x.seed", "x.item_at")
 
+    lengths = items.select(F.least(F.size("item_words"), F.lit(WINDOW)).alias("size")).where("size > 0").distinct()
+    sizes = sorted(r.size for r in lengths.collect())
+
     # A filter of fixed size spares the shuffle what no item can match; the join after it is exact.
     def slots(batches):
         for batch in batches:
@@ -113,7 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             for part in chunks(batch, "text"):
                 words = Words(part["text"], lower=True)
-                found, row, at = seeds(words)
+                found, row, at, _ = seeds(words, sizes)
                 one, two = _slots(found)
                 hit = np.flatnonzero((bits[one >> 3] >> (7 - (one & 7)).astype(np.uint8)) & 1)
                 hit = hit[((bits[two[hit] >> 3] >> (7 - (two[hit] & 7)).astype(np.uint8)) & 1) > 0]
