@@ -1,9 +1,9 @@
 """The weekly and daily dashboard refreshes.
 
-Each refresh lands its shared inputs once (the typed release table, the
-current feed values), derives every table from those landed copies, gates
-workbook readers on their layout check, and publishes each table to its
-numbered slot. Returned is the publish manifest: one row per slot with the
+Each refresh first merges the feed's new batches into the stored current table
+(``feed``, by default in the store), which both can share. It lands its other
+shared inputs once, gates workbook readers on their layout check, and publishes
+each table to its numbered slot; all slots switch together. Returned is the publish manifest: one row per slot with the
 table name and the number of rows published.
 """
 
@@ -14,9 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans import crosstabs, feeds, mobility, published, releases, workbooks
+from tallyline.plans import crosstabs, feeds, inputs, mobility, published, releases, workbooks
+from tallyline.sinks import merged, storage
 from tallyline.sinks import publish as K
-from tallyline.sinks import storage
 from tallyline.sources import observations as O
 from tallyline.sources import releases as R
 from tallyline.sources import sheets as X
@@ -51,6 +51,14 @@ def _land(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _current_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Current feed values from the stored table, after merging what has landed since the last refresh."""
+    obs = read_table(spark, root, "observations")
+    merged.merge_batches(spark, obs, feed)
+    stored = merged.read_current(spark, feed)
+    return O.current_observations(obs) if stored is None else stored
+
+
 def _publish_as_cells(spark: SparkSession, tables: Mapping[int, DataFrame], workbook: str, store: str) -> None:
     """Also publish every slot as display cells (one job for all slots),
     rows ordered by all columns in table order."""
@@ -65,15 +73,14 @@ def _direction(df: DataFrame, direction: str) -> DataFrame:
     return df.where(F.col("direction") == direction).drop("direction")
 
 
-def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None, cells: bool = False) -> DataFrame:
+def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None, cells: bool = False, feed: str | None = None) -> DataFrame:
     """Ingest releases and feeds, compute the sixteen weekly tables and publish them
     (with ``cells``, also as display cells under ``<store>/cells``)."""
     store = store or storage.work_dir(spark, "weekly")
     landed = f"{store}/landed/{storage.new_version()}"
     R.write_release_table(releases.typed_releases(spark, root), f"{landed}/typed_releases")
     typed = spark.read.parquet(f"{landed}/typed_releases")
-    obs = read_table(spark, root, "observations").where(F.col("resource_id").isin("BEN03", "INC04", "CRG01"))
-    cur = _land(O.current_observations(obs), f"{landed}/current_observations", spark)
+    cur = _current_feed(spark, root, feed or f"{store}/feed")
     sheets = read_table(spark, root, "sheet_cells")
     checks = X.layout_report(sheets)
     good = X.valid_cells(sheets)
@@ -108,13 +115,19 @@ def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     return manifest.unionByName(_manifest(spark, CHECKS_WORKBOOK, {0: "validate_workbooks"}, check_written))
 
 
-def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None, cells: bool = False) -> DataFrame:
+def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None = None, cells: bool = False, feed: str | None = None) -> DataFrame:
     """Refresh confidence, mobility, patronage, traffic, arrivals and card-spend tables
-    (with ``cells``, also as display cells under ``<store>/cells``)."""
+    (with ``cells``, also as display cells under ``<store>/cells``).
+
+    The report on the inputs is published too. Inputs that cannot be used stay
+    out; a slot that would be left without any input keeps its former table."""
     store = store or storage.work_dir(spark, "daily")
-    obs = read_table(spark, root, "observations").where(F.col("resource_id").isin("TRF01", "ARR02"))
-    cur = _land(O.current_observations(obs), f"{store}/landed/{storage.new_version()}/current_observations", spark)
+    report = _land(inputs.check_daily_inputs(spark, root), f"{store}/landed/{storage.new_version()}/input_report", spark)
+    held = inputs.held_slots(report)
+    cur = _current_feed(spark, root, feed or f"{store}/feed")
     sheets = read_table(spark, root, "sheet_cells")
+    dated = report.where("source = 'history' and usable").select(F.col("item").alias("workbook"))
+    histories = read_table(spark, root, "published_cells").join(dated, "workbook", "left_semi")
     good = X.valid_cells(sheets)
     tables = {
         0: ("confidence_indices", workbooks.confidence_series(good, "2021-01-01")),
@@ -122,14 +135,15 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
         2: ("road_traffic_overlay", K.with_formats(feeds.road_traffic_overlay_of(cur), {"date": "dd-mmm"})),
         3: ("border_arrivals_overlay", K.with_formats(feeds.border_arrivals_overlay_of(cur), {"date": "dd-mmm"})),
         4: ("card_spending_index", crosstabs.card_spending(read_table(spark, root, "crosstab_lines"))),
-        5: ("transit_patronage_refresh", published.refreshed_history(good, read_table(spark, root, "published_cells"))),
+        5: ("transit_patronage_refresh", published.refreshed_history(good, histories)),
     }
+    tables = {n: table for n, table in tables.items() if n not in held}
     slots = f"{store}/slots"
     written = K.publish(spark, {n: df for n, (_, df) in tables.items()}, slots, DAILY_WORKBOOK)
     if cells:
         published_slots = {n: K.read_slot(spark, slots, DAILY_WORKBOOK, n) for n in tables}
         _publish_as_cells(spark, published_slots, DAILY_WORKBOOK, f"{store}/cells")
     published.refresh_patronage_history(spark, root, f"{store}/transport")
-    check_written = K.publish(spark, {0: X.layout_report(sheets)}, slots, CHECKS_WORKBOOK)
+    check_written = K.publish(spark, {0: X.layout_report(sheets), 1: report}, slots, CHECKS_WORKBOOK)
     manifest = _manifest(spark, DAILY_WORKBOOK, {n: name for n, (name, _) in tables.items()}, written)
-    return manifest.unionByName(_manifest(spark, CHECKS_WORKBOOK, {0: "validate_workbooks"}, check_written))
+    return manifest.unionByName(_manifest(spark, CHECKS_WORKBOOK, {0: "validate_workbooks", 1: "check_daily_inputs"}, check_written))

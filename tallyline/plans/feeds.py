@@ -22,6 +22,7 @@ from tallyline.functions.numbers import round_half_even, safe_growth
 from tallyline.operators import series as S
 from tallyline.operators.align import year_overlay
 from tallyline.operators.reshape import row_total
+from tallyline.sinks import merged, storage
 from tallyline.sources import observations as O
 from tallyline.sources.tables import read_table
 
@@ -55,6 +56,13 @@ def observation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return O.bad_period_rows(_obs(spark, root))
 
 
+def merge_daily_batches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge each day's fetched records into the stored current table; returns the journal of all merged batches."""
+    store = store or storage.work_dir(spark, "merged")
+    merged.merge_batches(spark, _obs(spark, root), store)
+    return merged.read_journal(spark, store)
+
+
 # --- per-series windows ---------------------------------------------------------
 
 

@@ -339,3 +339,26 @@ WHERE COALESCE(
   CASE WHEN regexp_full_match(trim(period), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(trim(period), '%m/%d/%Y') AS DATE) END)
   IS NULL
 """
+
+# A batch is a service's day of fetches. Later days always hold later fetches, so a series period's
+# stored value after a batch is the batch's own best record.
+MERGE_DAILY_BATCHES_SQL = CURRENT_CTE + """
+, best AS (
+  SELECT service, resource_id, geo, label1, label2, measure, period, CAST(fetched_at AS DATE) AS batch_date,
+    arg_max(struct_pack(v := value), (fetched_at, value IS NOT NULL, coalesce(value, 0))).v AS value
+  FROM typed WHERE period IS NOT NULL GROUP BY ALL),
+seen AS (
+  SELECT service, batch_date, value, lag(value) OVER w AS before, row_number() OVER w AS nth FROM best
+  WINDOW w AS (PARTITION BY service, resource_id, geo, label1, label2, measure, period ORDER BY batch_date)),
+outcomes AS (
+  SELECT service, batch_date, count(*) FILTER (WHERE nth = 1) AS inserted,
+    count(*) FILTER (WHERE nth > 1 AND value IS DISTINCT FROM before) AS changed,
+    count(*) FILTER (WHERE nth > 1 AND value IS NOT DISTINCT FROM before) AS unchanged
+  FROM seen GROUP BY ALL),
+landed AS (
+  SELECT service, CAST(fetched_at AS DATE) AS batch_date, count(*) AS n_rows, count(*) FILTER (WHERE period IS NULL) AS bad_periods
+  FROM typed GROUP BY ALL)
+SELECT service, batch_date, n_rows, bad_periods, coalesce(inserted, 0) AS inserted, coalesce(changed, 0) AS changed,
+  coalesce(unchanged, 0) AS unchanged
+FROM landed LEFT JOIN outcomes USING (service, batch_date)
+"""

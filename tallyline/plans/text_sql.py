@@ -104,7 +104,7 @@ SELECT workbook, CAST(row_no AS INTEGER) AS row_no,
   COALESCE(
     CASE WHEN regexp_full_match(trim(d), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(d), '%Y-%m-%d') AS DATE) END,
     CASE WHEN regexp_full_match(trim(d), '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(trim(d), '%Y/%m/%d') AS DATE) END,
-    CASE WHEN regexp_full_match(trim(d), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(trim(d), '%m/%d/%Y') AS DATE) END)
+    CASE WHEN regexp_full_match(trim(d), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(trim(d), '%d/%m/%Y') AS DATE) END)
     AS date,
   CASE WHEN regexp_full_match(trim(replace(a, ',', '')), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(replace(a, ',', '')) AS DOUBLE) END
     AS v2019,

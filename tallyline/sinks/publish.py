@@ -4,13 +4,11 @@ A *slot store* is a folder laid out as::
 
     <root>/workbook=<name>/slot=<n>/version=<id>/part-*.parquet
 
-Publishing a slot writes a new version beside the old ones and never
-touches the folder being read, so a job may read a slot and publish its
-replacement in one run. A version counts once Spark has committed it
-(``_SUCCESS``); readers take the newest committed version of each slot.
-A stop at any point leaves at most an uncommitted version, which readers
-ignore, and a rerun yields the same table. Slots not named in a publish
-call are untouched.
+Publishing writes new versions beside the old ones, never to a folder that is
+being read, and then switches all slots of the call at once (see
+``tallyline.sinks.catalogue``). A stop at any point leaves the former slots,
+and a rerun yields the same tables. Slots not named in a publish call are
+untouched.
 
 Published values keep their types; display formats travel as column
 metadata (``StructField.metadata['format']``) and are rendered by
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.formats import DATE_FORMATS, format_date_text, format_number_text
 from tallyline.operators.rownum import row_numbers
-from tallyline.sinks import storage
+from tallyline.sinks import catalogue, storage
 
 CELL_COLUMNS = ["workbook", "sheet_no", "row_no", "col_no", "cell_text"]
 
@@ -43,28 +41,26 @@ def with_formats(df: DataFrame, formats: Mapping[str, str]) -> DataFrame:
     return out
 
 
-def publish(spark: SparkSession, tables: Mapping[int, DataFrame], root: str, workbook: str) -> dict[int, str]:
-    """Write each table to its slot as a new committed version; returns the paths."""
+def publish_slots(spark: SparkSession, tables: Mapping[tuple[str, int], DataFrame], root: str) -> dict[tuple[str, int], str]:
+    """Write tables to slots of one or more workbooks and switch to all of them at once; returns the paths."""
     written = {}
-    for slot, df in tables.items():
+    for (workbook, slot), df in tables.items():
         path = f"{slot_path(root, workbook, slot)}/version={storage.new_version()}"
         df.write.mode("errorifexists").parquet(path)
-        written[slot] = path
+        written[workbook, slot] = path
+    catalogue.switch(spark, root, {f"{workbook}/{slot}": path for (workbook, slot), path in written.items()})
     return written
 
 
-def latest_version(spark: SparkSession, root: str, workbook: str, slot: int) -> str | None:
-    base = slot_path(root, workbook, slot)
-    versions = [v for v in storage.list_dirs(spark, base) if v.startswith("version=")]
-    for v in reversed(versions):
-        if storage.committed(spark, f"{base}/{v}"):
-            return f"{base}/{v}"
-    return None
+def publish(spark: SparkSession, tables: Mapping[int, DataFrame], root: str, workbook: str) -> dict[int, str]:
+    """Write tables to slots of a workbook and switch to all of them at once; returns the paths."""
+    written = publish_slots(spark, {(workbook, slot): df for slot, df in tables.items()}, root)
+    return {slot: path for (_, slot), path in written.items()}
 
 
 def read_slot(spark: SparkSession, root: str, workbook: str, slot: int) -> DataFrame | None:
-    """The newest committed table of a slot, or None if it was never published."""
-    path = latest_version(spark, root, workbook, slot)
+    """The current table of a slot, or None if it was never published."""
+    path = catalogue.current(spark, root).get(f"{workbook}/{slot}")
     return spark.read.parquet(path) if path else None
 
 
@@ -82,8 +78,7 @@ def publish_cells(spark: SparkSession, cells: DataFrame, root: str) -> list[str]
     All slots present in ``cells`` are written by one Spark job into one new
     version folder (``partitionBy`` on workbook and slot), so many workbooks
     publish in parallel and a large slot is written by many tasks."""
-    version = storage.new_version()
-    staging = f"{root.rstrip('/')}/_versions/version={version}"
+    staging = f"{root.rstrip('/')}/_versions/version={storage.new_version()}"
     (
         cells.select(*CELL_COLUMNS)
         .withColumnRenamed("sheet_no", "slot")
@@ -92,26 +87,19 @@ def publish_cells(spark: SparkSession, cells: DataFrame, root: str) -> list[str]
         .partitionBy("workbook", "slot")
         .parquet(staging)
     )
+    slots = [f"{book}/{slot}" for book in storage.list_dirs(spark, staging) for slot in storage.list_dirs(spark, f"{staging}/{book}")]
+    catalogue.switch(spark, root, {f"cells/{slot}": f"{staging}/{slot}" for slot in slots})
     return [staging]
 
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed cells of every published slot."""
-    base = f"{root.rstrip('/')}/_versions"
-    versions = [v for v in storage.list_dirs(spark, base) if v.startswith("version=")]
-    good = [f"{base}/{v}" for v in versions if storage.committed(spark, f"{base}/{v}")]
-    if not good:
+    """The current cells of every published slot; older versions are not opened."""
+    paths = [path for name, path in catalogue.current(spark, root).items() if name.startswith("cells/")]
+    if not paths:
         return None
-    frames = [
-        spark.read.parquet(p).withColumn("__version", F.lit(p.rsplit("=", 1)[1])) for p in good
-    ]
-    allv = frames[0]
-    for f in frames[1:]:
-        allv = allv.unionByName(f)
-    newest = allv.groupBy("workbook", "slot").agg(F.max("__version").alias("__version"))
-    cur = allv.join(newest, ["workbook", "slot", "__version"], "left_semi")
-    return cur.select(
-        "workbook", F.col("slot").cast("int").alias("sheet_no"), F.col("row_no").cast("int"),
+    cells = spark.read.option("basePath", f"{root.rstrip('/')}/_versions").parquet(*paths)
+    return cells.select(
+        F.col("workbook").cast("string"), F.col("slot").cast("int").alias("sheet_no"), F.col("row_no").cast("int"),
         F.col("col_no").cast("int"), "cell_text",
     )
 

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import feed_period
+from tallyline.functions.dates import parse_layouts
 from tallyline.functions.numbers import grouped_number
 
+# Published dates, tried in this order; slashes after a two-digit number mean day first.
+DATE_LAYOUTS = [
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
+]
 CELL_COLUMNS = ["workbook", "sheet_no", "row_no", "col_no", "cell_text"]
 
 
@@ -28,6 +34,6 @@ def history_table(cells: DataFrame, workbook_part: str = "-dashboard-transport-"
           [("Date", "__date"), ("2019", "__2019"), ("2022", "__2022")]]
     )
     return rows.select(
-        "workbook", F.col("row_no").cast("int"), feed_period("__date").alias("date"),
+        "workbook", F.col("row_no").cast("int"), parse_layouts(F.trim("__date"), DATE_LAYOUTS).alias("date"),
         grouped_number("__2019").alias("v2019"), grouped_number("__2022").alias("v2022"),
     )

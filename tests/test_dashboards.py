@@ -22,7 +22,7 @@ def test_daily_refresh_publishes_each_slot(spark, small_root):
     manifest = dashboards.daily_dashboard_refresh(spark, small_root, store).collect()
     assert sorted(r.table for r in manifest) == sorted([
         "confidence_indices", "mobility_smoothed", "road_traffic_overlay", "border_arrivals_overlay",
-        "card_spending_index", "transit_patronage_refresh", "validate_workbooks",
+        "card_spending_index", "transit_patronage_refresh", "validate_workbooks", "check_daily_inputs",
     ])
     assert K.read_cells(spark, f"{store}/transport") is not None
 

@@ -105,3 +105,23 @@ def test_to_cells_round_trip(spark, small_root):
     got = sorted((str(r.date), r.v2019) for r in back.collect() if r.date is not None)
     want = sorted((r.Date, None if r["2019"] is None else float(round(r["2019"]))) for r in rows.collect() if r.Date is not None)
     assert got == want
+
+
+def test_published_dates_with_slashes_put_the_day_first(spark):
+    dates = ["2019-04-03", "2019/04/03", "03/04/2019", "25/04/2019", "04/25/2019", "3 April"]
+    cells = [("a-dashboard-transport-b", 2, 0, 0, "Date"), *(("a-dashboard-transport-b", 2, i, 0, d) for i, d in enumerate(dates, 1))]
+    table = P.history_table(spark.createDataFrame(cells, "workbook string, sheet_no int, row_no int, col_no int, cell_text string"))
+    assert [str(r.date) for r in table.orderBy("row_no").collect()] == ["2019-04-03"] * 3 + ["2019-04-25", "None", "None"]
+
+
+def test_superseded_versions_go_but_open_readers_stay_whole(spark):
+    from tallyline.sinks import catalogue
+
+    store = _store()
+    readers = []
+    for n in range(5):
+        K.publish(spark, {0: spark.createDataFrame([(n,)], "n int")}, store, "wb")
+        readers.append(K.read_slot(spark, store, "wb", 0))
+    catalogue.remove_superseded(spark, store, keep=2)
+    assert len(os.listdir(K.slot_path(store, "wb", 0))) == 2
+    assert [r.first().n for r in readers[3:]] == [3, 4]
