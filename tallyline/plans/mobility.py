@@ -25,11 +25,11 @@ def write_mobility_report(spark: SparkSession, root: str, out_path: str) -> None
     ingest_mobility_report(spark, root).write.mode("overwrite").partitionBy("country_region_code").parquet(out_path)
 
 
-def smoothed_measures(days: DataFrame, place, measures) -> DataFrame:
-    """7-row trailing mean per place, NULL unless 7 values, as a fraction."""
+def smoothed_measures(days: DataFrame, place, measures, keep=()) -> DataFrame:
+    """7-row trailing mean per place, NULL unless 7 values, as a fraction; columns in ``keep`` pass through."""
     out = {m + M.SUFFIX: m for m in measures}
     smooth = S.rolling_mean(days, list(out), 7, place, "date", out={k: f"__{v}" for k, v in out.items()})
-    return smooth.select(*place, "date", *[(F.col(f"__{v}") / 100).alias(v) for v in out.values()])
+    return smooth.select(*place, "date", *keep, *[(F.col(f"__{v}") / 100).alias(v) for v in out.values()])
 
 
 def mobility_rolling_all(spark: SparkSession, root: str) -> DataFrame:
@@ -38,14 +38,12 @@ def mobility_rolling_all(spark: SparkSession, root: str) -> DataFrame:
     return smoothed_measures(days, M.PLACE, M.MEASURES)
 
 
+def smoothed_regions(days: DataFrame, since: str = "2021-01-01") -> DataFrame:
+    """Seven-day trailing mean of retail, workplace and residential movement, from a table of region days."""
+    smooth = smoothed_measures(days, M.REGION, ["retail_and_recreation", "workplaces", "residential"])
+    return smooth.where(F.col("date") >= F.lit(since).cast("date")).withColumnRenamed("retail_and_recreation", "retail")
+
+
 def mobility_smoothed(spark: SparkSession, root: str, since: str = "2021-01-01") -> DataFrame:
     """Seven-day trailing mean of retail, workplace and residential movement per region."""
-    raw = read_table(spark, root, "mobility_daily").where(
-        F.col("sub_region_1").isNotNull() & F.col("sub_region_2").isNull() & F.col("metro_area").isNull()
-    )
-    place = ["country_region_code", "sub_region_1"]
-    days = M.place_days(raw, place)
-    smooth = smoothed_measures(days, place, ["retail_and_recreation", "workplaces", "residential"])
-    return smooth.where(F.col("date") >= F.lit(since).cast("date")).withColumnRenamed(
-        "retail_and_recreation", "retail"
-    )
+    return smoothed_regions(M.place_days(M.whole_regions(read_table(spark, root, "mobility_daily")), M.REGION), since)

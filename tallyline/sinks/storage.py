@@ -40,6 +40,12 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a version folder that this run has just written and will not use."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

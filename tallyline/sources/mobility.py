@@ -14,6 +14,7 @@ MEASURES = [
 SUFFIX = "_percent_change_from_baseline"
 RAW_MEASURES = [m + SUFFIX for m in MEASURES]
 PLACE = ["country_region_code", "sub_region_1", "sub_region_2", "metro_area"]
+REGION = ["country_region_code", "sub_region_1"]
 
 
 def report_date(c) -> F.Column:
@@ -34,6 +35,11 @@ def quarantined_report_rows(raw: DataFrame) -> DataFrame:
     return raw.where(report_date("date").isNull()).withColumn("reason", F.lit("unparseable date"))
 
 
+def whole_regions(raw: DataFrame) -> DataFrame:
+    """The report's rows about whole regions, not their districts or the country."""
+    return raw.where(F.col("sub_region_1").isNotNull() & F.col("sub_region_2").isNull() & F.col("metro_area").isNull())
+
+
 def place_days(raw: DataFrame, place) -> DataFrame:
     """One row per place and day with the six measures.
 

@@ -122,15 +122,15 @@ class ChangeLog:
             out = out.where(F.col("bucket").isin(list(buckets)))
         return out
 
-    def read_latest(self, spark: SparkSession, schema=None, upto: int | None = None, buckets=None) -> DataFrame | None:
-        """The newest row per key (optionally of some buckets only); with ``schema``,
-        an empty frame when nothing was written yet."""
+    def read_latest(self, spark: SparkSession, schema=None, upto: int | None = None, buckets=None, keep_batch: bool = False) -> DataFrame | None:
+        """The newest row per key (optionally of some buckets only, or with its
+        ``batch_id``); with ``schema``, an empty frame when nothing was written yet."""
         df = self.read(spark, upto=upto, buckets=buckets)
         if df is None and schema is not None:
             return spark.createDataFrame([], schema)
         if df is None or self.keys is None:
             return df
-        out = latest_per_batch(df, self.keys)
+        out = latest_per_batch(df, self.keys, keep_batch)
         return out.drop("bucket") if self.bucket_by and buckets is None else out
 
     def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
@@ -141,10 +141,17 @@ class ChangeLog:
         self._write(latest_per_batch(df, self.keys), f"{self.path}/base/upto={batch_id:012d}")
 
 
-def latest_per_batch(df: DataFrame, keys) -> DataFrame:
-    """Per key, the row from the newest batch (``batch_id`` is dropped)."""
+def latest_per_batch(df: DataFrame, keys, keep_batch: bool = False) -> DataFrame:
+    """Per key, the row from the newest batch, with or without its ``batch_id``."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch_id")
+    newest = df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+    return newest if keep_batch else newest.drop("batch_id")
+
+
+def in_reach(keys, order: str, rows: int, batch_id: int):
+    """Whether a trailing frame of ``rows`` rows holds a row that this batch brought or changed."""
+    frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(1 - rows, Window.currentRow)
+    return F.max(F.col("batch_id") == batch_id).over(frame)
 
 
 def run_available_now(

@@ -8,8 +8,9 @@ arrival order, batching or restarts in between.
 
 State layout and cost at scale: current values live in Structured
 Streaming's state store (one row per key, checkpointed), so each micro batch
-touches only its own keys. Rolling means are recomputed only for series that
-changed in the batch, reading their current rows back from the change log.
+touches only its own keys. Rolling means are recomputed for the series that
+changed in the batch, reading their current rows back from the change log, and
+only the rows whose frame holds a changed row are written.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.plans import feeds
 from tallyline.plans.feeds import trailing_mean_rounded
-from tallyline.plans.mobility import smoothed_measures
-from tallyline.sinks import storage
+from tallyline.plans.mobility import smoothed_measures, smoothed_regions
+from tallyline.sinks import catalogue, storage
+from tallyline.sinks import publish as K
 from tallyline.sources import feed_pages as P
 from tallyline.sources import mobility as M
 from tallyline.sources import observations as O
 from tallyline.sources import releases as R
 from tallyline.sources.tables import table_path
-from tallyline.streaming.incremental import ChangeLog, run_available_now, table_stream
+from tallyline.streaming.incremental import ChangeLog, in_reach, run_available_now, table_stream
 
 
 # Result columns, for reads before any batch has written.
@@ -42,6 +45,7 @@ FETCH_SHAPE = "page_id long, request_url string, fetched_at timestamp_ntz"
 VALUE_SHAPE = (
     "service string, resource_id string, geo string, label1 string, label2 string, measure string, period date, value double"
 )
+CURRENT_SHAPE = f"{VALUE_SHAPE}, unit string, fetched_at timestamp_ntz"
 MOBILITY_SHAPE = ", ".join([*(f"{c} string" for c in M.PLACE), "date date", *(f"{c} double" for c in M.MEASURES)])
 
 
@@ -136,7 +140,7 @@ def latest_observations_step(
 
 
 def read_latest_observations(spark: SparkSession, state: str) -> DataFrame:
-    return ChangeLog(f"{state}/current", O.KEY).read_latest(spark, f"{VALUE_SHAPE}, unit string, fetched_at timestamp_ntz").select(*O.CURRENT_COLUMNS)
+    return ChangeLog(f"{state}/current", O.KEY).read_latest(spark, CURRENT_SHAPE).select(*O.CURRENT_COLUMNS)
 
 
 def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +156,7 @@ def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
 def traffic_rolling_step(
     spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
 ) -> None:
-    """Upsert traffic records, then recompute the 7-row means of changed series."""
+    """Upsert traffic records, then write the 7-row means that the changed rows reach."""
     current_log = ChangeLog(f"{state}/current", O.KEY, compact_every, bucket_by=O.SERIES)
     means_log = ChangeLog(f"{state}/means", O.KEY, compact_every)
 
@@ -165,9 +169,10 @@ def traffic_rolling_step(
         changed = written.select(*O.SERIES).distinct()
         # At most `buckets` values: the folders to read back for the changed series.
         touched = [r[0] for r in written.select("bucket").distinct().collect()]
-        latest = current_log.read_latest(spark, buckets=touched)
+        latest = current_log.read_latest(spark, buckets=touched, keep_batch=True)
         current = latest.join(changed, _match(latest, changed, O.SERIES), "left_semi")
-        means = trailing_mean_rounded(current.select(*O.KEY, "value"), O.SERIES)
+        reached = current.select(*O.KEY, "value", in_reach(O.SERIES, "period", 7, batch_id).alias("reached"), "batch_id")
+        means = trailing_mean_rounded(reached, O.SERIES).where("reached")
         means_log.write(means.select(*O.KEY, "value", "avg_7"), batch_id)
         current_log.maybe_compact(spark, batch_id)
         means_log.maybe_compact(spark, batch_id)
@@ -202,7 +207,7 @@ def stream_traffic_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
 def mobility_step(
     spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
 ) -> None:
-    """Upsert place-days, then recompute the 7-row means of changed places."""
+    """Upsert place-days, then write the 7-row means that the changed days reach."""
     place_day = [*M.PLACE, "date"]
     days_log = ChangeLog(f"{state}/days", place_day, compact_every, bucket_by=M.PLACE)
     means_log = ChangeLog(f"{state}/means", place_day, compact_every)
@@ -216,9 +221,10 @@ def mobility_step(
         changed = written.select(*M.PLACE).distinct()
         # At most `buckets` values: the folders to read back for the changed places.
         touched = [r[0] for r in written.select("bucket").distinct().collect()]
-        days = days_log.read_latest(spark, buckets=touched).drop("bucket")
+        days = days_log.read_latest(spark, buckets=touched, keep_batch=True).drop("bucket")
         days = days.join(changed, _match(days, changed, M.PLACE), "left_semi")
-        means_log.write(smoothed_measures(days, M.PLACE, M.MEASURES), batch_id)
+        days = days.withColumn("reached", in_reach(M.PLACE, "date", 7, batch_id))
+        means_log.write(smoothed_measures(days, M.PLACE, M.MEASURES, ["reached"]).where("reached").drop("reached"), batch_id)
         days_log.maybe_compact(spark, batch_id)
         means_log.maybe_compact(spark, batch_id)
 
@@ -238,3 +244,112 @@ def stream_mobility_smoothed(spark: SparkSession, root: str) -> DataFrame:
     state = storage.work_dir(spark, "stream_mobility_smoothed")
     mobility_step(spark, table_path(root, "mobility_daily"), state)
     return read_mobility(spark, state)
+
+
+# --- dashboard slots kept current -----------------------------------------------------
+
+TRANSPORT_LABELS = {0: "Light vehicles", 1: "Heavy vehicles"}
+SLOT_SHAPE = "office string, region string, date date, column_name string, value double"
+
+
+def _long_slot(table: DataFrame, office: str, region: str, columns: dict[str, str]) -> DataFrame:
+    """A slot as one row per table row and value column, null values included."""
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(c).alias("value")) for c, name in columns.items()]))
+    return table.select(F.col(office).alias("office"), F.col(region).alias("region"), "date", cells.alias("cell")).select(
+        "office", "region", "date", "cell.column_name", "cell.value"
+    )
+
+
+YEARS = {"v2019": "2019", "v2022": "2022"}
+
+
+def traffic_slot(current: DataFrame, label: str) -> DataFrame:
+    """Smoothed counts of one kind of vehicle, base year beside later year."""
+    rows = feeds.road_traffic_overlay_of(current.where((F.col("label1") == label) & F.col("label2").isNull()))
+    return _long_slot(rows, "service", "geo", YEARS)
+
+
+def arrivals_slot(current: DataFrame) -> DataFrame:
+    """Border arrivals, base year beside later year."""
+    return _long_slot(feeds.border_arrivals_overlay_of(current.where(F.col("measure") == "Arrivals")), "service", "geo", YEARS)
+
+
+def movement_slot(days: DataFrame) -> DataFrame:
+    """Smoothed movement of every region."""
+    return _long_slot(smoothed_regions(days), "country_region_code", "sub_region_1", {c: c for c in ("retail", "workplaces", "residential")})
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(20)"))).first())
+
+
+def publish_changed(spark: SparkSession, tables: dict[tuple[str, int], DataFrame], store: str) -> list[tuple[str, int]]:
+    """Publish the tables that differ from what their slots hold, all at once; returns those slots.
+
+    A slot whose table came out the same keeps its version."""
+    changed = {}
+    for slot, table in tables.items():
+        draft = f"{K.slot_path(store, *slot)}/version={storage.new_version()}"
+        table.write.parquet(draft)
+        held = K.read_slot(spark, store, *slot)
+        if held is None or _fingerprint(spark.read.parquet(draft)) != _fingerprint(held):
+            changed[slot] = draft
+        else:
+            storage.remove_own(spark, draft)
+    if changed:
+        catalogue.switch(spark, store, {f"{workbook}/{slot}": path for (workbook, slot), path in changed.items()})
+        catalogue.remove_superseded(spark, store)
+    return list(changed)
+
+
+def feed_slots_step(spark: SparkSession, source: str, state: str, store: str, max_files: int | None = None, compact_every: int = 16) -> None:
+    """Upsert traffic and border records, then publish the slots that they changed."""
+    log = ChangeLog(f"{state}/current", O.KEY, compact_every)
+    slots = {("transport", n): (F.col("label1") == label) & F.col("label2").isNull() & (F.col("resource_id") == "TRF01") for n, label in TRANSPORT_LABELS.items()}
+    slots["arrivals", 0] = (F.col("resource_id") == "ARR02") & (F.col("label1") == "Total") & (F.col("measure") == "Arrivals")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log.write(_flatten_current(batch), batch_id)
+        written = spark.read.schema(CURRENT_SHAPE).parquet(f"{log.path}/batch_id={batch_id:012d}")
+        touched = written.agg(*[F.count_if(chosen).alias(f"n{i}") for i, chosen in enumerate(slots.values())]).first()
+        current = log.read_latest(spark)
+        tables = {
+            (workbook, n): arrivals_slot(current) if workbook == "arrivals" else traffic_slot(current, TRANSPORT_LABELS[n])
+            for (workbook, n), rows in zip(slots, touched, strict=True) if rows
+        }
+        publish_changed(spark, tables, store)
+        log.maybe_compact(spark, batch_id)
+
+    stream = _current_updates(table_stream(spark, source, max_files), ["TRF01", "ARR02"])
+    run_available_now(stream, process, f"{state}/checkpoint", output_mode="update")
+
+
+def movement_slot_step(spark: SparkSession, source: str, state: str, store: str, max_files: int | None = None, compact_every: int = 16) -> None:
+    """Upsert the days of whole regions from the movement report, then publish their slot if it changed."""
+    log = ChangeLog(f"{state}/days", [*M.REGION, "date"], compact_every)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        publish_changed(spark, {("mobility", 0): movement_slot(log.read_latest(spark))}, store)
+        log.maybe_compact(spark, batch_id)
+
+    days = M.place_days(M.whole_regions(table_stream(spark, source, max_files)), M.REGION)
+    run_available_now(days, process, f"{state}/checkpoint", output_mode="update")
+
+
+def read_dashboard_slots(spark: SparkSession, store: str) -> DataFrame:
+    """Every slot that the streams keep current, as one long table."""
+    out = spark.createDataFrame([], f"dashboard string, slot int, {SLOT_SHAPE}")
+    for workbook, slot in [("mobility", 0), ("transport", 0), ("transport", 1), ("arrivals", 0)]:
+        table = K.read_slot(spark, store, workbook, slot)
+        if table is not None:
+            out = out.unionByName(table.select(F.lit(workbook).alias("dashboard"), F.lit(slot).alias("slot"), "*"))
+    return out
+
+
+def stream_dashboard_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Movement, traffic and arrivals slots published as streamed records change them."""
+    state = storage.work_dir(spark, "stream_dashboard_publish")
+    feed_slots_step(spark, table_path(root, "observations"), f"{state}/feed", f"{state}/slots")
+    movement_slot_step(spark, table_path(root, "mobility_daily"), f"{state}/movement", f"{state}/slots")
+    return read_dashboard_slots(spark, f"{state}/slots")

@@ -163,3 +163,18 @@ def test_later_fetch_without_records_removes_earlier_ones(spark, tmp_path):
         spark.createDataFrame([row], shape).write.mode("append").parquet(source)
         jobs.page_ingest_step(spark, source, str(tmp_path / "state"))
         assert jobs.read_page_ingest(spark, str(tmp_path / "state")).count() == 2 - page_id
+
+
+def test_a_late_day_rewrites_seven_rows_a_series(spark, small_root):
+    work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
+    source, state = f"{work}/observations", f"{work}/state"
+    obs = spark.read.parquet(f"{small_root}/observations.parquet").where("resource_id = 'TRF01'")
+    for part in (obs.where("period <> '2021-06-01'"), obs.where("period = '2021-06-01'")):
+        part.coalesce(1).write.mode("append").parquet(source)
+        jobs.traffic_rolling_step(spark, source, state)
+    written = spark.read.parquet(f"{state}/means/batch_id={1:012d}")
+    series = ["service", "geo", "label1", "label2", "measure"]
+    assert written.groupBy(*series).count().agg({"count": "max"}).first()[0] == 7
+    got = canon_rows([tuple(r) for r in jobs.read_traffic_rolling(spark, state).collect()])
+    cur = feeds.trailing_mean_rounded(feeds.O.current_observations(obs), feeds.SERIES).select(*feeds.O.KEY, "value", "avg_7")
+    assert got == canon_rows([tuple(r) for r in cur.collect()])
