@@ -41,7 +41,7 @@ def new_version() -> str:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a version folder that this run has just written and will not use."""
+    """Delete a folder that this run has written and no longer needs."""
     p, fs = _fs(spark, path)
     fs.delete(p, True)
 
