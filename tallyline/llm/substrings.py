@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.words import _BASE, _INVERSE, _power, chunks, mix, raw, save
+from tallyline.llm.words import _BASE, _INVERSE, _power, chunks, discard, mix, raw, save
 
 LENGTH, ANCHOR = 200, 64
 _BACK = LENGTH - ANCHOR
@@ -186,10 +186,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     single = marked.dropDuplicates(["key"])
     places = single.select("key", F.explode(F.arrays_zip("anchor", "at")).alias("x")).select("key", "x.anchor", "x.at")
     again = places.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    hits = places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "at")).alias("hits"))
+    hits = save(places.join(again, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "at")).alias("hits")), "hits")
+    discard(marked)
     known = copies.select("key", "first", (F.col("n") > 1).alias("copied")).join(hits, "key", "left")
     joined = keyed.join(known, "key").withColumn("whole", F.col("copied") & (F.octet_length("text") >= LENGTH))
     joined = save(joined, "texts")
+    discard(copies, hits)
     around = joined.where(F.col("hits").isNotNull() & F.col("doc_id").eqNullSafe(F.col("first"))).select("key", "text", "hits")
     sides = around.mapInArrow(_contexts, "anchor long, key binary, at int, before binary, after binary")
     covered = sides.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(_repeats, "key binary, start long, stop long")

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyline.sinks.storage import work_dir
+from tallyline.sinks.storage import remove_own, work_dir
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -27,7 +27,17 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared checkpoint folder and read it back, which cuts its lineage."""
     path = work_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Spark deletes a finished job's shuffle files once the driver has collected the job's objects.
+    df.sparkSession.sparkContext._jvm.System.gc()
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    saved.saved_at = path
+    return saved
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`save` wrote, once everything made from them has been saved as well."""
+    for table in tables:
+        remove_own(table.sparkSession, table.saved_at)
 
 
 def _power(base: int, n: int) -> np.ndarray:
