@@ -10,6 +10,7 @@ blocks can be decoded side by side.
 from __future__ import annotations
 
 import zlib
+from array import array
 from itertools import accumulate
 
 import numpy as np
@@ -28,10 +29,28 @@ END = 1
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 1], np.int64)
 WIDTHS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0], np.int64)
 ESCAPE = len(COUNTS) - 1
-_CACHED = 1_000_000
+_CACHED = 500_000
 SHARD = "doc_id {}, shard int, start long, n_tokens long, blocks binary, words binary"
 
 
+class _Known(dict):
+    """Ids of words as bytes, encoded when first asked for; words in use outlive a full cache."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder, self.older = encoder, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.pop(word, None) or array("I", self.encoder.word(word)).tobytes()
+        self[word] = ids
+        return ids
+
+    def rest(self) -> None:
+        """Between texts: when full, keep only what is asked for from here on and what was in use."""
+        if len(self) > _CACHED:
+            self.older = dict(self)
+            self.clear()
+
+
 def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack the ids of several documents.
 
@@ -143,14 +162,11 @@ def write_tokens(docs: DataFrame, path: str, target: str, shards: int | None = N
         from pyspark import TaskContext
 
         encoder, start = Encoder.of(path), 0
-        known = encoder.__dict__.setdefault("packed", {})
+        known = encoder.__dict__.setdefault("packed", _Known(encoder))
         for batch in batches:
             for part in chunks(batch, "text"):
                 texts = [(x or b"").split() for x in part["text"].cast(pa.binary()).to_pylist()]
-                if len(known) > _CACHED:
-                    known.clear()
-                new = encoder.ids(set().union(*texts) - known.keys())
-                known.update((w, np.array(i, np.uint32).tobytes()) for w, i in new.items())
+                known.rest()
                 ids = [b"".join([*map(known.__getitem__, words), END.to_bytes(4, "little")]) for words in texts]
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 words, sizes, blocks = pack(np.frombuffer(b"".join(ids), np.uint32), lengths)

@@ -38,6 +38,7 @@ class Encoder:
         self.spelling = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.marks = {"": [], **{m: [t.id for t in self.model.tokenize(m)] for m in ".,"}}
 
     @staticmethod
     def of(path: str) -> Encoder:
@@ -63,6 +64,13 @@ class Encoder:
                 out[word] = got.ids
         return out
 
+    def word(self, word: bytes) -> list[int]:
+        """Ids of one pre-token."""
+        if plain := _PLAIN.fullmatch(text := word.decode()):
+            letters, mark = plain.groups()
+            return [t.id for t in self.model.tokenize(letters.lower().translate(self.spelling))] + self.marks[mark]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
