@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.words import Words, chunks, mix, save
+from tallyline.llm.words import Words, chunks, discard, mix, save
 
 SHINGLE, SIMILARITY = 5, 0.8
 REGISTERS, BAND = 80, 4
@@ -250,6 +250,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     signed = numbered.mapInArrow(_sign, f"doc_id {kind}, row long, text_key binary, bands array<long>, signature binary, bag binary")
     signed = save(signed, "signatures")
+    keys = save(signed.select("doc_id", "text_key"), "keys")
     copies = save(signed.groupBy("text_key").agg(F.min("row").alias("node"), F.count("*").alias("n")), "copies")
     banded = copies.select(F.col("node").alias("row")).join(signed.select("row", "bands"), "row").select("row", F.explode("bands").alias("band"))
     # First each text with the leaders of its bands, and of these its likeliest only, which gathers most of a large group.
@@ -262,12 +263,14 @@ def near_classes(docs: DataFrame) -> DataFrame:
     # Then all texts of a band that are still in different classes.
     known = banded.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("label", F.coalesce("label", "row"))
     known = save(known, "known")
+    discard(signed, pairs)
     merged = components(_links_between(known, bags)).select(F.col("node").alias("label"), F.col("label").alias("class_id"))
     labels = known.select(F.col("row").alias("node"), "label").distinct().join(merged, "label", "left")
     classes = copies.join(labels, "node").select("text_key", "n", F.coalesce("class_id", "label").alias("class_id"))
     classes = save(classes, "classes")
+    discard(known, bags)
     sizes = save(classes.groupBy("class_id").agg(F.sum("n").alias("n_copies")), "class-sizes")
-    return signed.select("doc_id", "text_key").join(classes.select("text_key", "class_id").join(sizes, "class_id"), "text_key").select("doc_id", "class_id", "n_copies")
+    return keys.join(classes.select("text_key", "class_id").join(sizes, "class_id"), "text_key").select("doc_id", "class_id", "n_copies")
 
 
 def near_report(spark: SparkSession, root: str) -> DataFrame:
