@@ -3,8 +3,8 @@
 The mix is made of blocks of equal word counts. Seats in it are dealt to the
 sources by highest quotients (odd divisors), so the first seats of the list,
 and every shard cut from it, already follow the targets. Each source lays its
-documents out in a seeded order, cuts them into blocks and gives its seats to
-blocks in another seeded order, beginning anew once all are used.
+documents out in a seeded order and cuts them into blocks; shard by shard, its
+quota is filled from another seeded order of the blocks.
 """
 
 from __future__ import annotations
@@ -43,25 +43,41 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return leveled.select("source", "source_size", F.when(F.col("full"), F.col("source_size") * most).otherwise(F.col("first.level") * F.col("weight")).cast("double").alias("target"))
 
 
-def seats(targets: DataFrame, block: int) -> DataFrame:
-    """``source, seat, shard``: seats of ``block`` words dealt by highest quotients ``target / (2 seat + 1)``."""
+def seats(targets: DataFrame, block: int, most: int = MOST_PASSES) -> DataFrame:
+    """``source, seat, shard``: seats of ``block`` words dealt by highest quotients ``target / (2 seat + 1)``.
+
+    No source gets more than ``most`` seats for each of its blocks; a seat that
+    it can't take goes to the next quotient.
+    """
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("total"), F.count("*").alias("n")).first()
     count = round(total.total / block)
     # No source can get more than its share with the divisor lowered by one block a source.
-    most = F.ceil(F.col("target") / block * (1 + total.n / max(1, count - total.n)) + 1)
-    listed = targets.where("target > 0").select("source", "target", F.explode(F.sequence(F.lit(0), most.cast("int"))).alias("seat"))
-    ranked = listed.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(F.col("target") / (2 * F.col("seat") + 1)), "source", "seat")))
+    share = F.ceil(F.col("target") / block * (1 + total.n / max(1, count - total.n)) + 1)
+    listed = targets.where("target > 0").withColumn("last", F.least(share, F.ceil(F.col("source_size") / block) * most - 1).cast("int"))
+    listed = listed.select("source", "target", F.explode(F.sequence(F.lit(0), "last")).alias("seat"))
+    # About total / (2 quotient) seats have a higher quotient, so each of these strips holds about a shard's seats and is ranked alone.
+    quotient = F.col("target") / (2 * F.col("seat") + 1)
+    listed = listed.withColumn("quotient", quotient).withColumn("strip", F.floor(total.total / SEATS_PER_SHARD / (2 * F.col("quotient"))))
+    strips = listed.groupBy("strip").agg(F.count("*").alias("held"))
+    before = Window.orderBy("strip").rowsBetween(Window.unboundedPreceding, -1)
+    strips = strips.select("strip", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
+    inner = Window.partitionBy("strip").orderBy(F.desc("quotient"), "source", "seat")
+    ranked = listed.withColumn("rank", F.row_number().over(inner)).join(strips, "strip").withColumn("rank", F.col("rank") + F.col("offset"))
     return ranked.where(F.col("rank") <= count).select("source", "seat", F.floor((F.col("rank") - 1) / SEATS_PER_SHARD).alias("shard"))
 
 
 def shard_quotas(dealt: DataFrame) -> DataFrame:
-    """Blocks that each shard takes from each source."""
-    return dealt.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
+    """``source, shard, quota, first``: blocks that each shard takes from each source, and how many earlier shards take."""
+    quotas = dealt.groupBy("source", "shard").agg(F.count("*").alias("quota"))
+    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return quotas.withColumn("first", F.coalesce(F.sum("quota").over(before), F.lit(0)))
 
 
 def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """``docs`` (needs ``doc_id, text, source``) as ``row, doc_id, size, source_size, target, taken``.
+    """``docs`` (needs ``doc_id, text, source``) as ``row, doc_id, size, source_size, target, taken, first_shard``.
 
+    ``taken`` is at most ``MOST_PASSES`` times ``size``; ``first_shard`` is the
+    first shard of the mix with words of the document, null if there is none.
     A null or empty text has size 0 and nothing is taken from it. A null
     source is a source like others, last in order. Equal rows are told apart by
     their place only. An empty table gives an empty result. Other columns are
@@ -84,19 +100,20 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     laid = laid.join(strips, F.col("s").eqNullSafe(F.col("source")) & (F.col("p") == F.col("strip"))).drop("s", "p", "strip")
     laid = save(laid.withColumn("stop", F.col("stop") + F.col("offset")).withColumn("start", F.col("stop") - F.col("size")), "laid")
 
-    # Seat k of a source goes to block k of the seeded block order, modulo the number of blocks.
+    # Each shard fills its quota with the next blocks of the source's seeded block order, which begins anew once all are used.
     cut = targets.where("source_size > 0").select("source", F.explode(F.sequence(F.lit(0), F.floor((F.col("source_size") - 1) / block))).alias("block"))
     per = Window.partitionBy("source")
-    cut = cut.withColumn("turn", F.row_number().over(per.orderBy(F.xxhash64("block", "source", F.lit(seed)), "block")) - 1).withColumn("blocks", F.count("*").over(per))
-    given = dealt.groupBy("source").agg(F.count("*").alias("seats")).withColumnRenamed("source", "s")
-    chosen = cut.join(given, F.col("s").eqNullSafe(F.col("source"))).select(
-        F.col("source").alias("s"), F.col("block").alias("b"), (F.floor(F.col("seats") / F.col("blocks")) + (F.col("turn") < F.col("seats") % F.col("blocks")).cast("long")).alias("times")
-    )
+    cut = cut.select(F.col("source").alias("s"), F.col("block").alias("b"), (F.row_number().over(per.orderBy(F.xxhash64("block", "source", F.lit(seed)), "block")) - 1).alias("turn"))
+    blocks = F.floor((F.col("source_size") - 1) / block) + 1
+    drawn = shard_quotas(dealt).withColumnRenamed("source", "s").join(targets, F.col("s").eqNullSafe(F.col("source")))
+    drawn = drawn.select("source", "shard", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("quota") - 1)).alias("draw"), blocks.alias("blocks"))
+    drawn = drawn.groupBy("source", (F.col("draw") % F.col("blocks")).alias("place")).agg(F.count("*").alias("times"), F.min("shard").alias("shard"))
+    chosen = cut.join(drawn, F.col("s").eqNullSafe(F.col("source")) & (F.col("turn") == F.col("place"))).select("s", "b", "times", "shard")
     spans = laid.where("size > 0").select("row", "source", "start", "stop", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("stop") - 1) / block))).alias("block"))
     inside = F.least("stop", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    taken = spans.join(chosen, F.col("s").eqNullSafe(F.col("source")) & (F.col("b") == F.col("block"))).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"))
+    taken = spans.join(chosen, F.col("s").eqNullSafe(F.col("source")) & (F.col("b") == F.col("block"))).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"), F.min("shard").alias("first_shard"))
     out = laid.join(taken, "row", "left").join(targets.withColumnRenamed("source", "s"), F.col("s").eqNullSafe(F.col("source")))
-    return out.select("row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return out.select("row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_shard")
 
 
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
