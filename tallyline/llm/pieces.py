@@ -100,11 +100,23 @@ def vocabulary(docs: DataFrame, path: str) -> DataFrame:
     return save(found.mapInArrow(count, "word binary, n long, pieces long"), "vocabulary")
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the words with the highest ``n``: all above a frequency that a histogram gives."""
+    step = F.floor(F.log2("n") * 16)
+    total, least = 0, None
+    for r in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # under 1,024 steps
+        total += r["count"]
+        if total > most:
+            break
+        least = r.step
+    return words.where(F.lit(False) if least is None else step >= least)
+
+
 def count_tokens(docs: DataFrame, path: str, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every row of ``docs``.
 
-    The pieces of each distinct pre-token are counted once. The ``frequent``
-    most common pre-tokens (a fixed number, so a bounded broadcast) are looked
+    The pieces of each distinct pre-token are counted once. At most
+    ``frequent`` of the most common pre-tokens (so a bounded broadcast) are looked
     up where the text is read, which also keeps hot keys out of the shuffle;
     all others are joined to the per-document frequencies and summed.
 
@@ -112,7 +124,7 @@ def count_tokens(docs: DataFrame, path: str, frequent: int = FREQUENT) -> DataFr
     each for itself; an empty table gives an empty result.
     """
     words = vocabulary(docs, path)
-    common = words.orderBy(F.desc("n"), "word").limit(frequent).select("word", "pieces").toPandas()
+    common = most_frequent(words, frequent).select("word", "pieces").toPandas()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), common["pieces"].tolist(), strict=True)))
 
     def frequencies(batches):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +33,25 @@ _PLACE[list(ALPHABET)] = np.arange(len(ALPHABET))
 
 
 def labelled_samples(docs: DataFrame, n_docs: int = ORDINARY_DOCUMENTS, n_random: int = RANDOM_STRINGS) -> DataFrame:
-    """``sample, random``: strings drawn at random, and words and identifiers made of neighbouring words.
+    """``sample, random``: strings drawn at random, and identifiers made of neighbouring words.
 
-    Ordinary samples come from at most ``n_docs`` documents, those whose ids have the lowest hashes.
+    Ordinary words come from at most ``n_docs`` documents, those whose ids have
+    the lowest hashes, and from the English help texts that Python brings along,
+    since identifiers are mostly English whatever the corpus speaks. They are
+    joined in the usual ways: with underscores, hyphens, slashes or capitals,
+    in upper case, and with numbers.
     """
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(n_docs) if n_docs else docs.select("text").limit(0)
-    words = F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: F.length(w) > 1)
-    joined = some.select(F.explode(F.array(F.array_join(words, "_"), F.array_join(F.transform(words, F.initcap), ""), F.array_join(words, "-"))).alias("sample"), F.lit(False).alias("random"))
+    some = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_docs).distinct()
+    english = docs.sparkSession.createDataFrame([(text,) for text in topics.values()], "text string")
+    texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text").union(english)
+    words = F.transform(F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: F.length(w) > 1), F.lower)
+    capitals = F.transform("words", F.initcap)
+    numbered = F.transform("words", lambda w, i: F.when(i % 4 == 0, F.concat(w, (i % 1000).cast("string"))).otherwise(w))
+    forms = [F.array_join("words", mark) for mark in "_-/"] + [F.upper(F.array_join("words", "_")), F.array_join(capitals, ""), F.array_join(numbered, "_")]
+    joined = texts.select(words.alias("words")).select(F.explode(F.array(*forms)).alias("sample"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    drawn = docs.sparkSession.range(n_random).select(
-        F.explode(F.array(digest, F.base64(F.unhex(digest)), F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", ""), F.upper(F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "")))).alias("sample"),
-        F.lit(True).alias("random"),
-    )
+    plain = F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "")
+    drawn = docs.sparkSession.range(n_random).select(F.explode(F.array(digest, F.base64(F.unhex(digest)), plain, F.upper(plain))).alias("sample"), F.lit(True).alias("random"))
     return joined.union(drawn)
 
 
