@@ -41,3 +41,13 @@ def round_half_even(c, scale: int = 0) -> Column:
 def safe_growth(now, before) -> Column:
     """``now / before - 1``; NULL when either side is NULL or the base is zero."""
     return F.try_divide(_col(now), F.nullif(_col(before), F.lit(0.0))) - F.lit(1.0)
+
+
+def array_median(values: Column | str) -> Column:
+    """Median of an array of numbers (mean of the middle two of an even count); NULL for an empty one."""
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+    # The array of one sorted array lets both middle values share one sort.
+    return F.get(F.transform(F.array(F.sort_array(values)), middle), F.lit(0))
