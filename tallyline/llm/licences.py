@@ -10,6 +10,7 @@ words with one of the family's notices.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -74,15 +75,26 @@ SHARED, QUANTILE, BACKGROUND, VARIANTS = 0.5, 0.999, 5_000, 6
 _GAP = r"[^\p{L}\p{N}]+"
 
 
-def _mark(text: str) -> str:
-    """Pattern of a name or grant: its words with anything but letters and digits between them; one short name alone keeps its case."""
-    words = re.findall(r"[A-Za-z0-9]+", text)
-    return rf"\b{_GAP.join(words)}\b" if len(words) == 1 and text.isupper() else rf"(?i:\b{_GAP.join(words)}\b)"
+def _pattern(texts: list[str]) -> str:
+    """Pattern that finds any of the texts, with anything but letters and digits between words.
+
+    One short name alone keeps its case. Texts with the same first word share
+    it, since a long list of alternatives is slow to try at every character.
+    """
+    exact, rest = [], defaultdict(list)
+    for text in texts:
+        first, *others = re.findall(r"[A-Za-z0-9]+", text)
+        if not others and text.isupper():
+            exact.append(first)
+        else:
+            rest[first.lower()].append("".join(_GAP + word for word in others))
+    loose = [f"{first}(?:{'|'.join(others)})" for first, others in rest.items()]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join([*exact, '(?i:' + '|'.join(loose) + ')'])})(?![\p{{L}}\p{{N}}])"
 
 
 #: What a paragraph must hold to be confirmed: the licence's name, or six words that begin its grant.
-MARKS = {family: "|".join(_mark(t) for t in [*names, *(" ".join(g.split()[:6]) for f, g in GRANTS if f == family)]) for family, names in NAMES.items()}
-ANY_MARK = "|".join(MARKS.values())
+MARKS = {family: [*names, *(" ".join(grant.split()[:6]) for f, grant in GRANTS if f == family)] for family, names in NAMES.items()}
+ANY_MARK = _pattern([mark for marks in MARKS.values() for mark in marks])
 #: Paragraphs end at blank lines, and at lines that end a sentence; a wrapped notice stays whole.
 PARAGRAPH_END = r"(?<=[.!?:;])[ \t\r]*\n|\n[ \t\r]*\n"
 
@@ -140,7 +152,7 @@ def find_licences(docs: DataFrame, weights: DataFrame, intercepts: dict[str, flo
     other = scored.where("family = 'other'").select("paragraph", F.col("score").alias("other"))
     lead = F.col("best.score") - F.coalesce("other", F.lit(intercepts["other"]))
     likely = best.join(other, "paragraph", "left").select("paragraph", F.col("best.family").alias("family"), lead.alias("lead")).where(F.col("lead") > margin)
-    mark = reduce(lambda rest, family: F.when(F.col("family") == family, F.col("paragraph").rlike(MARKS[family])).otherwise(rest), MARKS, F.lit(False))
+    mark = reduce(lambda rest, family: F.when(F.col("family") == family, F.col("paragraph").rlike(_pattern(MARKS[family]))).otherwise(rest), MARKS, F.lit(False))
     notices = docs.sparkSession.createDataFrame(NOTICES, "family string, notice string").groupBy("family").agg(F.collect_list(word_grams(F.col("notice"))).alias("notices"))
     grams = word_grams(F.col("paragraph"))
     compared = likely.where(mark).withColumn("grams", grams).join(notices, "family")
