@@ -1,36 +1,17 @@
-"""Readers for raw landed files: CSV, CSV members of ZIP archives, XLSX
-workbooks, JSON feed pages and cross-tab CSV files.
+"""Readers for raw landed files: CSV, JSON feed pages and cross-tab CSV files.
 
-Each reader returns the same rows as the matching landed table
-(``release_rows``, ``sheet_cells``, ``feed_pages``, ``crosstab_lines``), so every
-job runs unchanged on either. Archives and workbooks are unpacked by Python
-on the executors (``mapInArrow`` over a ``binaryFile`` scan): one task per
-file, many files in parallel, nothing collected to the driver.
+Page and cross-tab readers return the same rows as the landed tables
+``feed_pages`` and ``crosstab_lines``, so every job runs unchanged on either.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import re
-import zipfile
-from collections.abc import Iterator, Mapping, Sequence
-from xml.etree import ElementTree
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.sources.releases import TITLES
-
-# Columns of a release member, as landed; matched to the CSV header case-insensitively.
-RELEASE_COLUMNS = [
-    "series_reference", "period", "data_value", "suppressed", "status", "units", "magnitude", "subject",
-    "group_name", *TITLES,
-]
-# Header aliases used by release files for some columns.
-RELEASE_ALIASES = {"group_name": ["group_name", "group"]}
-
 
 def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """A CSV with a header, every column as text (nothing is inferred)."""
@@ -43,145 +24,6 @@ def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str], enc
     return text.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()])
 
 
-# --- CSV members of ZIP archives ---------------------------------------------------
-
-_MEMBER_SCHEMA = pa.schema(
-    [("archive", pa.string()), ("member", pa.string()), ("line_no", pa.int64()),
-     ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))]
-)
-
-
-def _zip_rows(member_contains: str, encoding: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                out = {k: [] for k in _MEMBER_SCHEMA.names}
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    names = [n for n in zf.namelist() if member_contains in n]
-                    if not names:
-                        continue
-                    member = names[0]
-                    text = zf.read(member).decode(encoding)
-                reader = csv.reader(io.StringIO(text, newline=""))
-                header = None
-                for line_no, fields in enumerate(reader, start=1):
-                    if header is None:
-                        header = [h.strip().lstrip("\ufeff").lower() for h in fields]
-                        continue
-                    for k, v in (("archive", path), ("member", member), ("line_no", line_no),
-                                 ("header", header), ("fields", fields)):
-                        out[k].append(v)
-                if out["archive"]:
-                    yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_SCHEMA)
-    return run
-
-
-def read_zip_csv(
-    spark: SparkSession, path: str, member_contains: str = ".csv", encoding: str = "ISO-8859-1",
-    columns: Sequence[str] = RELEASE_COLUMNS, aliases: Mapping[str, Sequence[str]] = RELEASE_ALIASES,
-) -> DataFrame:
-    """For every archive, the first member whose name contains ``member_contains``,
-    read as text rows with ``archive``, ``member`` and ``line_no``."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    rows = files.mapInArrow(_zip_rows(member_contains, encoding), "archive string, member string, line_no long, "
-                            "header array<string>, fields array<string>")
-
-    def pick(name: str):
-        names = aliases.get(name, [name])
-        pos = F.greatest(*[F.array_position("header", n) for n in names]) if len(names) > 1 else F.array_position("header", name)
-        return F.when(pos > 0, F.element_at("fields", pos.cast("int")))
-
-    return rows.select(*[pick(c).alias(c) for c in columns], "archive", "member", "line_no")
-
-
-# --- XLSX workbooks -----------------------------------------------------------------
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
-# Built-in spreadsheet number formats by id (those that carry dates or are common).
-BUILTIN_FORMATS = {
-    0: "General", 1: "0", 2: "0.00", 3: "#,##0", 4: "#,##0.00", 9: "0%", 10: "0.00%",
-    14: "mm-dd-yy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 22: "m/d/yy h:mm",
-}
-_CELL_SCHEMA = pa.schema(
-    [("file_name", pa.string()), ("sheet_no", pa.int32()), ("sheet_name", pa.string()), ("row_no", pa.int32()),
-     ("col_no", pa.int32()), ("cell_type", pa.string()), ("number_format", pa.string()), ("cell_value", pa.string())]
-)
-
-
-def _col_number(ref: str) -> int:
-    n = 0
-    for ch in re.match(r"[A-Z]+", ref).group(0):
-        n = n * 26 + (ord(ch) - 64)
-    return n
-
-
-def _workbook_cells(name: str, content: bytes) -> dict:
-    out = {k: [] for k in _CELL_SCHEMA.names}
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        files = set(zf.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in files:
-            for si in ElementTree.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        formats = []
-        if "xl/styles.xml" in files:
-            styles = ElementTree.fromstring(zf.read("xl/styles.xml"))
-            custom = {int(f.get("numFmtId")): f.get("formatCode") for f in styles.findall("m:numFmts/m:numFmt", _NS)}
-            for xf in styles.findall("m:cellXfs/m:xf", _NS):
-                fid = int(xf.get("numFmtId", "0"))
-                formats.append(custom.get(fid, BUILTIN_FORMATS.get(fid, "General")))
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels}
-        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-        for sheet_no, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS), start=1):
-            target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-            target = target if target.startswith("xl/") else f"xl/{target}"
-            root = ElementTree.fromstring(zf.read(target))
-            for c in root.iter(f"{{{_NS['m']}}}c"):
-                kind = c.get("t", "n")
-                v = c.find("m:v", _NS)
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                elif v is None or v.text is None:
-                    continue
-                elif kind == "s":
-                    text = shared[int(v.text)]
-                else:
-                    text = v.text
-                ref = c.get("r")
-                style = int(c.get("s", "0"))
-                values = (name, sheet_no, sheet.get("name"), int(re.search(r"[0-9]+", ref).group(0)), _col_number(ref),
-                          "s" if kind in ("s", "inlineStr", "str") else kind,
-                          formats[style] if style < len(formats) else "General", text)
-                for k, val in zip(_CELL_SCHEMA.names, values):
-                    out[k].append(val)
-    return out
-
-
-def _xlsx_rows(strip_prefix: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = path.split(strip_prefix, 1)[-1] if strip_prefix else path
-                yield pa.RecordBatch.from_pydict(_workbook_cells(name, content), schema=_CELL_SCHEMA)
-    return run
-
-
-def read_workbook_cells(spark: SparkSession, path: str, strip_prefix: str = "") -> DataFrame:
-    """Non-empty cells of every workbook under ``path``, one row per cell, as in
-    ``sheet_cells``: shared and inline strings, numbers, cached formula values
-    and the number format of each cell. File names keep the part of the path
-    after ``strip_prefix``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True).load(path)
-    schema = "file_name string, sheet_no int, sheet_name string, row_no int, col_no int, cell_type string, " \
-             "number_format string, cell_value string"
-    return files.select("path", "content").mapInArrow(_xlsx_rows(strip_prefix), schema)
-
-
-# --- JSON feed pages and cross-tab CSV files ----------------------------------------
-
-
 def read_page_files(spark: SparkSession, path: str, service: str, endpoint: str, entity: str = "Observations") -> DataFrame:
     """Landed JSON page files as feed pages (one row per file, status 200)."""
     raw = spark.read.format("binaryFile").load(path).select(

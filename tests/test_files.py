@@ -1,11 +1,7 @@
 """Raw-file readers: write landed tables out as files, read them back, compare."""
 
-import csv
-import io
 import os
 import tempfile
-import zipfile
-from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -23,90 +19,6 @@ def _rows(path):
     return pq.read_table(path).to_pylist()
 
 
-def _blank(v):
-    return None if v in (None, "") else v
-
-
-def test_zip_csv_round_trip(spark, small_root):
-    out = _tmp()
-    rows = _rows(os.path.join(small_root, "release_rows.parquet"))
-    by_member = {}
-    for r in rows:
-        by_member.setdefault((r["archive"], r["member"]), []).append(r)
-    header = [("Group" if c == "group_name" else c.capitalize()) for c in files.RELEASE_COLUMNS]
-    for (archive, member), members in by_member.items():
-        buf = io.StringIO()
-        w = csv.writer(buf, lineterminator="\n")
-        w.writerow(header)
-        for r in sorted(members, key=lambda r: r["line_no"]):
-            w.writerow(["" if r[c] is None else r[c] for c in files.RELEASE_COLUMNS])
-        path = os.path.join(out, archive)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with zipfile.ZipFile(path, "w") as zf:
-            zf.writestr("notes.txt", "not the data")
-            zf.writestr(member, buf.getvalue().encode("ISO-8859-1"))
-    back = files.read_zip_csv(spark, os.path.join(out, "*", "*.zip"), member_contains=".csv")
-    got = canon_rows([tuple(_blank(v) for v in r[: len(files.RELEASE_COLUMNS)]) + (r.member,) for r in back.collect()])
-    want = canon_rows([tuple(_blank(r[c]) for c in files.RELEASE_COLUMNS) + (r["member"],) for r in rows])
-    assert got == want
-
-
-def _xlsx(cells):
-    """A minimal workbook holding exactly ``cells`` (one file's rows)."""
-    sheets = sorted({(c["sheet_no"], c["sheet_name"]) for c in cells})
-    strings, formats = [], ["General"]
-    for c in cells:
-        if c["cell_type"] == "s" and c["cell_value"] not in strings:
-            strings.append(c["cell_value"])
-        if c["number_format"] not in formats:
-            formats.append(c["number_format"])
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", f"<workbook {ns} {rns}><sheets>" + "".join(
-            f'<sheet name="{escape(name)}" sheetId="{no}" r:id="rId{no}"/>' for no, name in sheets) + "</sheets></workbook>")
-        zf.writestr("xl/_rels/workbook.xml.rels",
-                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
-                        f'<Relationship Id="rId{no}" Target="worksheets/sheet{no}.xml"/>' for no, _ in sheets)
-                    + "</Relationships>")
-        zf.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
-        zf.writestr("xl/styles.xml", f"<styleSheet {ns}><numFmts>" + "".join(
-            f'<numFmt numFmtId="{164 + i}" formatCode="{escape(f)}"/>' for i, f in enumerate(formats[1:]))
-            + "</numFmts><cellXfs>" + '<xf numFmtId="0"/>' + "".join(
-            f'<xf numFmtId="{164 + i}"/>' for i in range(len(formats) - 1)) + "</cellXfs></styleSheet>")
-        for no, _ in sheets:
-            body = []
-            for c in sorted((c for c in cells if c["sheet_no"] == no), key=lambda c: (c["row_no"], c["col_no"])):
-                col, n = "", c["col_no"]
-                while n:
-                    n, rem = divmod(n - 1, 26)
-                    col = chr(65 + rem) + col
-                ref, style = f"{col}{c['row_no']}", formats.index(c["number_format"])
-                if c["cell_type"] == "s":
-                    body.append(f'<c r="{ref}" t="s" s="{style}"><v>{strings.index(c["cell_value"])}</v></c>')
-                else:
-                    body.append(f'<c r="{ref}" s="{style}"><v>{escape(c["cell_value"])}</v></c>')
-            zf.writestr(f"xl/worksheets/sheet{no}.xml", f"<worksheet {ns}><sheetData>" + "".join(body) + "</sheetData></worksheet>")
-    return buf.getvalue()
-
-
-def test_xlsx_round_trip(spark, small_root):
-    out = _tmp()
-    cells = _rows(os.path.join(small_root, "sheet_cells.parquet"))
-    by_file = {}
-    for c in cells:
-        by_file.setdefault(c["file_name"], []).append(c)
-    for name, rows in by_file.items():
-        path = os.path.join(out, name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "wb") as fh:
-            fh.write(_xlsx(rows))
-    back = files.read_workbook_cells(spark, out, strip_prefix=out + "/")
-    cols = ["file_name", "sheet_no", "sheet_name", "row_no", "col_no", "cell_type", "number_format", "cell_value"]
-    assert canon_rows([tuple(r) for r in back.select(*cols).collect()]) == canon_rows([tuple(c[k] for k in cols) for c in cells])
-
-
 def test_crosstab_files_round_trip(spark, small_root):
     out = _tmp()
     lines = _rows(os.path.join(small_root, "crosstab_lines.parquet"))
