@@ -182,6 +182,7 @@ def write_tokens(docs: DataFrame, path: str, target: str, shards: int | None = N
                     ],
                     ["doc_id", "shard", "start", "n_tokens", "blocks", "words"],
                 )
+        known.older = {}
 
     ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, SHARD.format(kind)).write.parquet(target)

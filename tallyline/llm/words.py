@@ -19,7 +19,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_CHUNK = 4 << 20
+_CHUNK = 1 << 20
 _powers: dict[int, np.ndarray] = {}
 
 
