@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.llm import leaks, mixing, near, packed, quality
-from tallyline.llm.words import save
+from tallyline.llm.words import discard, save
 
 STAGES = [
     ("quality rules", quality.keep_good),
@@ -22,7 +22,9 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs, written = spark.read.parquet(f"{root}/documents.parquet"), []
     for name, stage in STAGES[:-1]:
         docs = save(stage(spark, docs, root), name.replace(" ", "-"))
+        discard(*written)
+        written = [docs]
     return STAGES[-1][1](spark, docs, root)
