@@ -53,14 +53,20 @@ class ChangeLog:
     With ``bucket_by``, rows are also partitioned by a hash bucket of those
     columns (``bucket=<b>/``), and a read can ask for a few buckets only:
     Spark then prunes every other folder, so recomputing the series touched
-    by one batch reads those series, not the table."""
+    by one batch reads those series, not the table.
 
-    def __init__(self, path: str, keys=None, compact_every: int = 16, bucket_by=None, buckets: int = 256):
+    By default the row of the newest batch counts. ``resolve`` gives another
+    rule: it reduces rows of any batches to one per key, whatever their order.
+    Then batches need no knowledge of earlier ones, and a log that holds a
+    single batch (or only a base) is read as it is."""
+
+    def __init__(self, path: str, keys=None, compact_every: int = 16, bucket_by=None, buckets: int = 256, resolve: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys) if keys else None
         self.compact_every = compact_every
         self.bucket_by = list(bucket_by) if bucket_by else None
         self.buckets = buckets
+        self.resolve = resolve
 
     def bucket(self):
         """The bucket of a row, from ``bucket_by``."""
@@ -94,6 +100,11 @@ class ChangeLog:
             done = [d for d in done if d < before]
         return max(done) if done else None
 
+    def _parts(self, spark: SparkSession) -> int:
+        """How many folders a read opens: the newest base and the batches after it."""
+        base = self._base(spark)
+        return (base is not None) + sum(base is None or i > base for i in self._batch_ids(spark))
+
     def read(self, spark: SparkSession, schema=None, upto: int | None = None, buckets=None) -> DataFrame | None:
         """Committed rows since the newest base (base rows included), with ``batch_id``.
 
@@ -130,6 +141,8 @@ class ChangeLog:
             return spark.createDataFrame([], schema)
         if df is None or self.keys is None:
             return df
+        if self.resolve:
+            return self.resolve(df) if self._parts(spark) > 1 else df.drop("batch_id")
         out = latest_per_batch(df, self.keys, keep_batch)
         return out.drop("bucket") if self.bucket_by and buckets is None else out
 
@@ -138,7 +151,7 @@ class ChangeLog:
         if self.keys is None or (batch_id + 1) % self.compact_every:
             return
         df = self.read(spark, upto=batch_id)
-        self._write(latest_per_batch(df, self.keys), f"{self.path}/base/upto={batch_id:012d}")
+        self._write(self.resolve(df) if self.resolve else latest_per_batch(df, self.keys), f"{self.path}/base/upto={batch_id:012d}")
 
 
 def latest_per_batch(df: DataFrame, keys, keep_batch: bool = False) -> DataFrame:

@@ -6,9 +6,12 @@ resolves the change logs into the current result. Once every input row has
 arrived the result equals the batch job on the whole table, whatever the
 arrival order, batching or restarts in between.
 
-State layout and cost at scale: current values live in Structured
-Streaming's state store (one row per key, checkpointed), so each micro batch
-touches only its own keys. Rolling means are recomputed for the series that
+State layout and cost at scale: each micro batch of feed records is reduced by
+itself and logged; the record fetched last wins when the log is read or
+compacted, so the latest values need no state beside the log. The jobs with
+rolling means and slots keep current values in Structured Streaming's state
+store (one row per key, checkpointed), so each micro batch touches only its own
+keys. Rolling means are recomputed for the series that
 changed in the batch, reading their current rows back from the change log, and
 only the rows whose frame holds a changed row are written.
 """
@@ -110,7 +113,7 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_page_ingest(spark, state)
 
 
-# --- current observations: streaming aggregation as the upsert ----------------
+# --- current observations: upserts by fetch time ------------------------------
 
 
 def _current_updates(stream: DataFrame, resources=None) -> DataFrame:
@@ -128,19 +131,22 @@ def _flatten_current(df: DataFrame) -> DataFrame:
 def latest_observations_step(
     spark: SparkSession, source: str, state: str, max_files: int | None = None, compact_every: int = 16
 ) -> None:
-    """Upsert newly landed records into the current table (state store + change log)."""
-    log = ChangeLog(f"{state}/current", O.KEY, compact_every)
+    """Upsert newly landed records into the current table (a change log)."""
+    log = _latest_log(state, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log.write(_flatten_current(batch), batch_id)
+        log.write(O.current_observations(batch), batch_id)
         log.maybe_compact(spark, batch_id)
 
-    stream = _current_updates(table_stream(spark, source, max_files))
-    run_available_now(stream, process, f"{state}/checkpoint", output_mode="update")
+    run_available_now(table_stream(spark, source, max_files), process, f"{state}/checkpoint")
+
+
+def _latest_log(state: str, compact_every: int = 16) -> ChangeLog:
+    return ChangeLog(f"{state}/current", O.KEY, compact_every, resolve=O.reduce_current)
 
 
 def read_latest_observations(spark: SparkSession, state: str) -> DataFrame:
-    return ChangeLog(f"{state}/current", O.KEY).read_latest(spark, CURRENT_SHAPE).select(*O.CURRENT_COLUMNS)
+    return _latest_log(state).read_latest(spark, CURRENT_SHAPE).select(*O.CURRENT_COLUMNS)
 
 
 def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -73,6 +73,13 @@ def test_restart_with_compaction(spark, small_root, table, step, read, batch_job
     assert got == want
 
 
+def test_latest_values_need_no_state_beside_their_log(spark, small_root, tmp_path):
+    jobs.latest_observations_step(spark, f"{small_root}/observations.parquet", str(tmp_path))
+    assert (tmp_path / "checkpoint" / "offsets").exists() and not (tmp_path / "checkpoint" / "state").exists()
+    read = jobs.read_latest_observations(spark, str(tmp_path))
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
+
+
 def test_traffic_rolling_restart(spark, small_root):
     work = tempfile.mkdtemp(prefix="tallyline-stream-test-")
     root = os.path.join(work, "landed")
