@@ -57,9 +57,22 @@ def unusual_rows(values: DataFrame, weeks: int = 8, least: int = 8, limit: float
     """
     frame = _weekday_frame([_label() if c == "label1" else c for c in SERIES])
     around = F.concat(F.collect_list("value").over(frame.rangeBetween(-weeks, -1)), F.collect_list("value").over(frame.rangeBetween(1, weeks)))
-    judged = values.withColumn("around", around).where(F.size("around") >= least).withColumn("expected", array_median("around"))
-    judged = judged.withColumn("spread", array_median(F.transform("around", lambda v: F.abs(v - F.col("expected")))))
-    return judged.where(F.abs(F.col("value") - F.col("expected")) > limit * F.col("spread")).select(*SERIES, "period", "value", "expected", "spread")
+    # Spark repeats an expression wherever a later filter uses it, except for what explode() returns: each row is sorted once.
+    judged = values.withColumn("around", around).withColumn("around", F.explode(F.array(F.sort_array("around")))).where(F.size("around") >= least)
+    size = F.size("around")
+
+    def at(place: Column) -> Column:
+        return F.get("around", place.cast("int"))
+
+    expected = (at(F.floor((size - 1) / 2)) + at(F.floor(size / 2))) / 2
+    off = F.abs(F.col("value") - expected)
+    # Half of the neighbours lie within the spread of the median, side by side in order. So of two neighbours half
+    # of them apart, around the middle, one does too. That rules out most rows before any distance is sorted.
+    low = F.floor(size / 4)
+    high = F.least(low + F.floor((size + 1) / 2), size - 1)
+    judged = judged.where(off > limit * F.least(expected - at(low), at(high) - expected))
+    spread = array_median(F.transform("around", lambda v: F.abs(v - expected)))
+    return judged.where(off > limit * spread).select(*SERIES, "period", "value", expected.alias("expected"), spread.alias("spread"))
 
 
 def unusual_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,26 @@ def test_job_matches_sql(spark, data_dir, name, tables):
     assert_matches_sql(getattr(activity, name)(spark, root), getattr(activity_sql, f"{name.upper()}_SQL"), root)
 
 
+@pytest.mark.parametrize("least", [1, 8])
+def test_unusual_rows_equal_a_plain_search(spark, least):
+    draw, start = np.random.default_rng(5), dt.date(2024, 1, 1)
+    days = [i for i in range(700) if draw.random() < 0.7]
+    values = {i: float(draw.integers(0, 6) * draw.choice([1, 1, 1, 9])) for i in days}
+    want = set()
+    for i, value in values.items():
+        around = [values[i + 7 * k] for k in range(-8, 9) if k and i + 7 * k in values]
+        if len(around) >= least:
+            expected = np.median(around)
+            spread = np.median(np.abs(np.array(around) - expected))
+            if abs(value - expected) > 2.5 * spread:
+                want.add((start + dt.timedelta(i), expected, spread))
+    rows = [("s", "TRF01", "g", "a", None, "m", start + dt.timedelta(i), v) for i, v in values.items()]
+    found = activity.unusual_rows(spark.createDataFrame(rows, SHAPE), least=least, limit=2.5)
+    assert {(r.period, r.expected, r.spread) for r in found.collect()} == want and want
+    # The neighbours are sorted once; their distances once to judge a row and once to return it.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 3
+
+
 def test_only_the_fault_itself_is_unusual(spark):
     start = dt.date(2024, 1, 1)
     rows = [("s", "TRF01", "g", "Cars" if i % 2 else " cars", None, "m", start + dt.timedelta(i), 100.0 + i % 7 * 10 + i % 3) for i in range(120)]
