@@ -5,10 +5,11 @@ record fetched last (see ``tallyline.sources.observations``). Filters on
 ``resource_id`` are applied to the raw scan, so Parquet skips the other
 data sets before anything is shuffled.
 
-Shuffle plan, shared by the window jobs: one hash aggregation on the
-series-and-period key (with map-side combining, which absorbs repeated and
-revised records), then one exchange on the series key; every later window or
-aggregation grouped by a superset of the series key runs in the same stage.
+Shuffle plan, shared by the window jobs: one exchange of the records on the
+series key; the aggregation to current values and every later window or
+aggregation grouped by a superset of the series key run in the same stage.
+Jobs without such a window exchange by series and period instead, so that a
+long series is spread as well.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ def _obs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
 
 
-def _current(spark: SparkSession, root: str, resources=None, exclude=None) -> DataFrame:
+def _current(spark: SparkSession, root: str, resources=None, exclude=None, spread=O.KEY) -> DataFrame:
     obs = _obs(spark, root)
     if resources is not None:
         obs = obs.where(F.col("resource_id").isin(list(resources)))
     if exclude is not None:
         obs = obs.where(~F.col("resource_id").isin(list(exclude)))
-    return O.current_observations(obs)
+    return O.current_observations(obs, spread)
 
 
 # --- current values -------------------------------------------------------------

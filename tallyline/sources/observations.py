@@ -8,6 +8,8 @@ period, the record fetched last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +46,20 @@ def bad_period_rows(obs: DataFrame) -> DataFrame:
     )
 
 
-def reduce_current(records: DataFrame) -> DataFrame:
+def reduce_current(records: DataFrame, spread: Sequence[str | int] = KEY) -> DataFrame:
     """One row per series and period: latest ``fetched_at``, ties to the
-    larger value with NULL lowest. Exact repeats collapse on the way."""
-    return latest_per_key(records, KEY, rank=["fetched_at", "value"], carry=["unit"]).select(*CURRENT_COLUMNS)
+    larger value with NULL lowest. Exact repeats collapse on the way.
+
+    Few records are revisions, so they are dealt out by ``spread`` first."""
+    return latest_per_key(records, KEY, ["fetched_at", "value"], ["unit"], spread).select(*CURRENT_COLUMNS)
+
 
+def current_observations(obs: DataFrame, spread: Sequence[str] = KEY) -> DataFrame:
+    """Current value of every series and period from raw feed records.
 
-def current_observations(obs: DataFrame) -> DataFrame:
-    """Current value of every series and period from raw feed records."""
+    With ``spread=SERIES``, windows over series need no shuffle of their own."""
     typed = typed_observations(obs).where(F.col("period").isNotNull())
-    return reduce_current(typed.select(*CURRENT_COLUMNS))
+    return reduce_current(typed.select(*CURRENT_COLUMNS), spread)
 
 
 def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:
