@@ -5,6 +5,7 @@ from tallyline.plans import feeds
 
 JOBS = [
     feeds.approx_value_quantiles,
+    feeds.current_observations,
 ]
 
 
