@@ -6,6 +6,7 @@ from tallyline.plans import feeds
 JOBS = [
     feeds.approx_value_quantiles,
     feeds.current_observations,
+    feeds.format_columns,
 ]
 
 
