@@ -83,7 +83,7 @@ def rolling_mean_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill_series(spark: SparkSession, root: str) -> DataFrame:
     """Carry the last known value forward over missing values in every series."""
-    cur = _current(spark, root)
+    cur = _current(spark, root, spread=SERIES)
     return cur.withColumn("filled", S.filled("value", SERIES, ORDER)).select(*SERIES, "period", "value", "filled")
 
 

@@ -7,6 +7,7 @@ JOBS = [
     feeds.approx_value_quantiles,
     feeds.current_observations,
     feeds.format_columns,
+    feeds.forward_fill_series,
 ]
 
 
