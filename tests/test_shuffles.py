@@ -8,6 +8,7 @@ JOBS = [
     feeds.current_observations,
     feeds.format_columns,
     feeds.forward_fill_series,
+    feeds.headline_latest,
 ]
 
 
