@@ -317,7 +317,7 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
     # Earliest fetch, ties to the largest value (NULL lowest): minimise (ts, is_null, -value).
     first = F.min(F.struct(F.col("fetched_at").alias("t"), F.col("value").isNull().alias("z"), (-F.col("value")).alias("nv")))
     last = F.max(F.struct(F.col("fetched_at").alias("t"), F.col("value").alias("v")))
-    agg = typed.groupBy(*O.KEY).agg(
+    agg = typed.repartition(*O.KEY).groupBy(*O.KEY).agg(
         F.count_distinct("fetched_at").alias("versions"), first.alias("__f"), last.alias("__l")
     )
     out = agg.where(F.col("versions") >= 2).select(

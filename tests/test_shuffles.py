@@ -9,6 +9,7 @@ JOBS = [
     feeds.format_columns,
     feeds.forward_fill_series,
     feeds.headline_latest,
+    feeds.revision_history,
 ]
 
 
