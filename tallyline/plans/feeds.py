@@ -77,7 +77,7 @@ def trailing_mean_rounded(cur: DataFrame, keys, n: int = 7, out: str = "avg_7")
 
 def rolling_mean_daily(spark: SparkSession, root: str) -> DataFrame:
     """Seven-row trailing mean of every daily feed series, rounded to whole units."""
-    cur = _current(spark, root, O.DAILY)
+    cur = _current(spark, root, O.DAILY, spread=SERIES)
     return trailing_mean_rounded(cur, SERIES).select(*SERIES, "period", "value", "avg_7")
 
 

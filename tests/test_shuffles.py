@@ -10,6 +10,7 @@ JOBS = [
     feeds.forward_fill_series,
     feeds.headline_latest,
     feeds.revision_history,
+    feeds.rolling_mean_daily,
 ]
 
 
