@@ -237,35 +237,29 @@ def approx_series_count(spark: SparkSession, root: str, rsd: float = 0.007) -> D
 
 def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeats, bad periods, nulls, NaN, revisions and late rows per data set and office."""
-    obs = _obs(spark, root)
-    cols = obs.columns
-    # Whole-row groups: Spark's grouping treats NULLs as equal and NaN as equal.
-    rows = obs.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    rows = rows.withColumn("__p", O.feed_period("period"))
+    obs = _obs(spark, root).withColumn("__p", O.feed_period("period"))
+    # One exchange by series and parsed period serves both the whole-row groups and the groups by key.
+    # Spark's grouping treats NULLs as equal and NaN as equal.
+    # All partitions are used, since both sets of groups are held in memory at once.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = obs.repartition(parts, *SERIES, "__p").groupBy(*obs.columns).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
     late = F.col("fetched_at") > F.date_add(F.col("__p"), 90).cast("timestamp_ntz")
-    counts = rows.groupBy("service", "resource_id").agg(
+    keys = rows.groupBy(*SERIES, "__p").agg(
         F.sum(n).alias("n_rows"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
         F.sum(F.when(F.col("__p").isNull(), n).otherwise(0)).alias("bad_periods"),
         F.sum(F.when(F.col("value").isNull(), n).otherwise(0)).alias("null_values"),
         F.sum(F.when(F.isnan("value"), n).otherwise(0)).alias("nan_values"),
         F.sum(F.when(F.col("__p").isNotNull() & late, n).otherwise(0)).alias("late_rows"),
+        # Two fetch times make a revision.
+        (F.col("__p").isNotNull() & (F.min("fetched_at") < F.max("fetched_at"))).cast("int").alias("revised_keys"),
     )
-    # Straight from the records: two fetch times make a revision, and both ends are combined map-side.
-    revised = (
-        obs.withColumn("__p", O.feed_period("period"))
-        .where(F.col("__p").isNotNull())
-        .groupBy("service", "resource_id", "geo", "label1", "label2", "measure", "__p")
-        .agg((F.min("fetched_at") < F.max("fetched_at")).alias("__revised"))
-        .groupBy("service", "resource_id")
-        .agg(F.count_if("__revised").alias("revised_keys"))
-    )
-    out = counts.join(revised, ["service", "resource_id"], "left").fillna(0, ["revised_keys"])
+    counts = ["n_rows", "repeated_rows", "bad_periods", "null_values", "nan_values", "revised_keys", "late_rows"]
+    out = keys.groupBy("service", "resource_id").agg(*[F.sum(c).alias(c) for c in counts])
     return out.select(
         "service", "resource_id",
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["n_rows", "repeated_rows", "bad_periods", "null_values", "nan_values", "revised_keys", "late_rows"]],
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
 
 

@@ -18,6 +18,10 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].splitlines()
 
 
+def exchanges(df):
+    return sum("Exchange " in line for line in plan_of(df))
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[job.__name__ for job in JOBS])
 def test_records_are_spread_before_they_are_sorted(spark, small_root, job):
     lines = plan_of(job(spark, small_root))
@@ -26,3 +30,9 @@ def test_records_are_spread_before_they_are_sorted(spark, small_root, job):
     for scan in scans:
         spread = max(i for i in range(scan) if "Exchange " in lines[i])
         assert not any("Aggregate" in line or "Sort " in line for line in lines[spread:scan])
+
+
+def test_quality_report_reads_and_shuffles_the_records_once(spark, small_root):
+    report = feeds.observation_quality_report(spark, small_root)
+    assert sum("FileScan" in line for line in plan_of(report)) == 1
+    assert exchanges(report) == 2  # the records, then one row per partition, office and data set
