@@ -11,6 +11,7 @@ JOBS = [
     feeds.headline_latest,
     feeds.revision_history,
     feeds.rolling_mean_daily,
+    feeds.feed_rest_of_country,
 ]
 
 
