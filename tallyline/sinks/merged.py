@@ -45,7 +45,8 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame | None:
 def _outcomes(stored: DataFrame | None, records: DataFrame) -> DataFrame:
     """Per batch, how many series periods it inserted, changed or left as they were."""
     best = F.struct("fetched_at", "value", "unit")
-    events = records.groupBy(*O.KEY, "batch_date").agg(F.max(best).alias("best"))
+    # Dealt out by series and period once: the window below runs in the same stage.
+    events = records.repartition(*O.KEY).groupBy(*O.KEY, "batch_date").agg(F.max(best).alias("best"))
     if stored is not None:
         events = events.unionByName(stored.select(*O.KEY, F.lit(None).cast("date").alias("batch_date"), best.alias("best")))
     so_far = Window.partitionBy(*O.KEY).orderBy(F.col("batch_date").asc_nulls_first())
@@ -91,8 +92,9 @@ def merge_batches(spark: SparkSession, obs: DataFrame, store: str, buckets: int
     merged.select(*JOURNAL_COLUMNS).write.parquet(f"{store}/journal/version={version}")
     O.bad_period_rows(obs).write.parquet(f"{store}/quarantine/version={version}")
     fresh = good.drop("batch_date")
-    values = O.reduce_current(fresh if stored is None else stored.select(*O.CURRENT_COLUMNS).unionByName(fresh))
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Reduced in the buckets that the table is stored in, so it is shuffled once.
+    values = O.reduce_current(fresh if stored is None else stored.select(*O.CURRENT_COLUMNS).unionByName(fresh), [buckets, *O.SERIES])
     current = write_bucketed(values, f"{store}/current", O.SERIES, "period", buckets)
     catalogue.switch(spark, store, {
         "current": current, "journal": f"{store}/journal/version={version}", f"quarantine/{version}": f"{store}/quarantine/version={version}",

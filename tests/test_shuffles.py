@@ -1,7 +1,11 @@
 """Feed records are shuffled once, before anything sorts or groups them, so a task holds a shuffle partition and not all it reads."""
 
 import pytest
+from pyspark.sql import functions as F
+
 from tallyline.plans import feeds
+from tallyline.sinks import merged
+from tallyline.sources import observations as O
 
 JOBS = [
     feeds.approx_value_quantiles,
@@ -37,3 +41,9 @@ def test_quality_report_reads_and_shuffles_the_records_once(spark, small_root):
     report = feeds.observation_quality_report(spark, small_root)
     assert sum("FileScan" in line for line in plan_of(report)) == 1
     assert exchanges(report) == 2  # the records, then one row per partition, office and data set
+
+
+def test_merging_shuffles_the_records_once_for_the_journal_and_once_for_the_table(spark, small_root):
+    records = O.typed_observations(feeds._obs(spark, small_root)).withColumn("batch_date", F.to_date("fetched_at"))
+    assert exchanges(merged._outcomes(None, records)) == 2  # the records, then the counts of each batch
+    assert exchanges(O.reduce_current(records, [4, *O.SERIES]).repartition(4, *O.SERIES)) == 1
