@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.plans import feeds
+from tallyline.plans import activity, feeds
 from tallyline.sinks import merged
 from tallyline.sources import observations as O
 
@@ -16,6 +16,7 @@ JOBS = [
     feeds.revision_history,
     feeds.rolling_mean_daily,
     feeds.feed_rest_of_country,
+    activity.regional_activity_index,
 ]
 
 
