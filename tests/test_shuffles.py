@@ -17,6 +17,7 @@ JOBS = [
     feeds.rolling_mean_daily,
     feeds.feed_rest_of_country,
     activity.regional_activity_index,
+    activity.forecast_daily_series,
 ]
 
 
