@@ -18,6 +18,7 @@ JOBS = [
     feeds.feed_rest_of_country,
     activity.regional_activity_index,
     activity.forecast_daily_series,
+    feeds.series_gap_report,
 ]
 
 
