@@ -19,6 +19,7 @@ JOBS = [
     activity.regional_activity_index,
     activity.forecast_daily_series,
     feeds.series_gap_report,
+    feeds.year_overlay_all,
 ]
 
 
