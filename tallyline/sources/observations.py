@@ -68,4 +68,4 @@ def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     Newer ``fetched_at`` wins; a record fetched earlier than the kept one
     changes nothing, so the merge is order-independent and idempotent."""
     fresh = typed_observations(batch).where(F.col("period").isNotNull()).select(*CURRENT_COLUMNS)
-    return reduce_current(current.select(*CURRENT_COLUMNS).unionByName(fresh))
+    return reduce_current(current.select(*CURRENT_COLUMNS).unionByName(fresh), spread=())
