@@ -241,8 +241,7 @@ def observation_quality_report(spark: SparkSession, root: str) -> DataFrame:
     # One exchange by series and parsed period serves both the whole-row groups and the groups by key.
     # Spark's grouping treats NULLs as equal and NaN as equal.
     # All partitions are used, since both sets of groups are held in memory at once.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = obs.repartition(parts, *SERIES, "__p").groupBy(*obs.columns).agg(F.count(F.lit(1)).alias("__n"))
+    rows = obs.repartition(O.partitions(obs), *SERIES, "__p").groupBy(*obs.columns).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
     late = F.col("fetched_at") > F.date_add(F.col("__p"), 90).cast("timestamp_ntz")
     keys = rows.groupBy(*SERIES, "__p").agg(

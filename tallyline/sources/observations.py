@@ -46,6 +46,15 @@ def bad_period_rows(obs: DataFrame) -> DataFrame:
     )
 
 
+def partitions(df: DataFrame) -> int:
+    """All shuffle partitions of the session.
+
+    Feed records compress to a tenth or less, so partitions that Spark joins
+    because their files are small need much memory once they are sorted. A
+    number that is asked for is kept."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def reduce_current(records: DataFrame, spread: Sequence[str | int] = KEY) -> DataFrame:
     """One row per series and period: latest ``fetched_at``, ties to the
     larger value with NULL lowest. Exact repeats collapse on the way.
@@ -59,7 +68,7 @@ def current_observations(obs: DataFrame, spread: Sequence[str] = KEY) -> DataFra
 
     With ``spread=SERIES``, windows over series need no shuffle of their own."""
     typed = typed_observations(obs).where(F.col("period").isNotNull())
-    return reduce_current(typed.select(*CURRENT_COLUMNS), spread)
+    return reduce_current(typed.select(*CURRENT_COLUMNS), [partitions(obs), *spread])
 
 
 def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -51,3 +51,21 @@ def test_merging_shuffles_the_records_once_for_the_journal_and_once_for_the_tabl
     records = O.typed_observations(feeds._obs(spark, small_root)).withColumn("batch_date", F.to_date("fetched_at"))
     assert exchanges(merged._outcomes(None, records)) == 2  # the records, then the counts of each batch
     assert exchanges(O.reduce_current(records, [4, *O.SERIES]).repartition(4, *O.SERIES)) == 1
+
+
+SHUFFLED_ONCE = [feeds.format_columns]
+
+
+@pytest.mark.parametrize("job", SHUFFLED_ONCE, ids=[job.__name__ for job in SHUFFLED_ONCE])
+def test_records_are_read_and_shuffled_once(spark, small_root, job):
+    result = job(spark, small_root)
+    assert sum("FileScan" in line for line in plan_of(result)) == 1
+    assert exchanges(result) == 1
+
+
+@pytest.mark.parametrize("job", [*SHUFFLED_ONCE], ids=lambda job: job.__name__)
+def test_partitions_of_records_are_not_joined(spark, small_root, job):
+    lines = plan_of(job(spark, small_root))
+    for scan in (i for i, line in enumerate(lines) if "FileScan" in line):
+        spread = max(i for i in range(scan) if "Exchange " in lines[i])
+        assert "REPARTITION_BY_NUM" in lines[spread]
