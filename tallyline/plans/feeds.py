@@ -181,7 +181,7 @@ def feed_rest_of_country(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest value of every series, the value a year earlier and the change."""
-    cur = _current(spark, root).where(F.col("value").isNotNull())
+    cur = _current(spark, root, spread=SERIES).where(F.col("value").isNotNull())
     w = Window.partitionBy(*SERIES)
     marked = cur.withColumn("__target", F.add_months(F.max("period").over(w), -12))
     pair = F.struct(F.col("period").alias("p"), F.col("value").alias("v"))
