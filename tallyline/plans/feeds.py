@@ -163,20 +163,12 @@ NATIONAL = "All regions"
 
 def feed_rest_of_country(spark: SparkSession, root: str) -> DataFrame:
     """National total minus each region, for every regional feed series."""
-    cur = _current(spark, root, exclude=["CRG01"])
     on = ["service", "resource_id", "label1", "label2", "measure", "period"]
-    national = cur.where(F.col("geo") == NATIONAL).select(*on, F.col("value").alias("national"))
-    regional = cur.where(F.col("geo") != NATIONAL)
-    # eqNullSafe: a NULL label2 matches only NULL.
-    cond = [regional[c].eqNullSafe(national[c]) for c in on]
-    joined = regional.join(national, cond, "left")
-    return joined.select(
-        *[regional[c] for c in SERIES],
-        regional["period"],
-        regional["value"],
-        national["national"],
-        (national["national"] - regional["value"]).alias("rest"),
-    )
+    # Regions and their national total are dealt out together, so each row finds its total in its own partition.
+    cur = _current(spark, root, exclude=["CRG01"], spread=on)
+    total = F.max(F.when(F.col("geo") == NATIONAL, F.col("value"))).over(Window.partitionBy(*on))
+    regional = cur.withColumn("national", total).where(F.col("geo") != NATIONAL)
+    return regional.select(*SERIES, "period", "value", "national", (F.col("national") - F.col("value")).alias("rest"))
 
 
 def headline_latest(spark: SparkSession, root: str) -> DataFrame:
