@@ -63,7 +63,7 @@ def test_records_are_read_and_shuffled_once(spark, small_root, job):
     assert exchanges(result) == 1
 
 
-@pytest.mark.parametrize("job", [*SHUFFLED_ONCE], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*SHUFFLED_ONCE, activity.regional_activity_index], ids=lambda job: job.__name__)
 def test_partitions_of_records_are_not_joined(spark, small_root, job):
     lines = plan_of(job(spark, small_root))
     for scan in (i for i, line in enumerate(lines) if "FileScan" in line):
