@@ -179,7 +179,8 @@ def forecast(values: DataFrame, origin: dt.date) -> DataFrame:
         return array_median(F.collect_list("value").over(frame.rangeBetween(-earliest, -latest)))
 
     years = range(1, PATTERN_YEARS + 1)
-    rows = known.union(future).withColumns(
+    # Dealt out by series once: all windows below run in the same stage.
+    rows = known.union(future).repartition(O.partitions(known), *SERIES).withColumns(
         {"usual": usual(lag, lag + LEVEL_WEEKS - 1)}
         | {f"then_{y}": usual(52 * y - 3, 52 * y + 3) for y in years}
         | {f"before_{y}": usual(52 * y + lag, 52 * y + lag + LEVEL_WEEKS - 1) for y in years}

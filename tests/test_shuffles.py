@@ -63,9 +63,15 @@ def test_records_are_read_and_shuffled_once(spark, small_root, job):
     assert exchanges(result) == 1
 
 
-@pytest.mark.parametrize("job", [*SHUFFLED_ONCE, activity.regional_activity_index], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*SHUFFLED_ONCE, activity.regional_activity_index, activity.forecast_daily_series], ids=lambda job: job.__name__)
 def test_partitions_of_records_are_not_joined(spark, small_root, job):
     lines = plan_of(job(spark, small_root))
     for scan in (i for i, line in enumerate(lines) if "FileScan" in line):
         spread = max(i for i in range(scan) if "Exchange " in lines[i])
         assert "REPARTITION_BY_NUM" in lines[spread]
+
+
+def test_forecasts_deal_out_their_rows_once(spark, small_root):
+    lines = plan_of(activity.forecast_daily_series(spark, small_root))
+    last = max(i for i, line in enumerate(lines) if "Window " in line)
+    assert not any("Exchange " in line for line in lines[:last])
