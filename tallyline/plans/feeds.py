@@ -264,7 +264,7 @@ def series_gap_report(spark: SparkSession, root: str) -> DataFrame:
     One aggregation per series. Weekly off-grid rows are found by counting
     rows per weekday residue and comparing with the first period's residue,
     so no window or self-join is needed."""
-    cur = _current(spark, root, O.DAILY + O.WEEKLY + O.MONTHLY)
+    cur = _current(spark, root, O.DAILY + O.WEEKLY + O.MONTHLY, spread=SERIES)
     epoch_day = F.datediff(F.col("period"), F.lit("1970-01-01").cast("date"))
     residue = F.pmod(epoch_day, F.lit(7))
     agg = cur.groupBy(*SERIES).agg(

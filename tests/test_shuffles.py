@@ -53,7 +53,7 @@ def test_merging_shuffles_the_records_once_for_the_journal_and_once_for_the_tabl
     assert exchanges(O.reduce_current(records, [4, *O.SERIES]).repartition(4, *O.SERIES)) == 1
 
 
-SHUFFLED_ONCE = [feeds.feed_rest_of_country, feeds.format_columns, feeds.headline_latest]
+SHUFFLED_ONCE = [feeds.feed_rest_of_country, feeds.format_columns, feeds.headline_latest, feeds.series_gap_report]
 
 
 @pytest.mark.parametrize("job", SHUFFLED_ONCE, ids=[job.__name__ for job in SHUFFLED_ONCE])
