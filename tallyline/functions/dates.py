@@ -26,10 +26,17 @@ def _col(c) -> Column:
 
 
 def parse_layouts(text: Column, layouts) -> Column:
-    """First layout whose guard matches and whose pattern yields a real date."""
-    return F.coalesce(
-        *[F.when(text.rlike(rx), F.try_to_date(text, fmt)) for rx, fmt in layouts]
-    )
+    """First layout whose guard matches and whose pattern yields a real date.
+
+    Patterns have fixed places for ``yyyy``, ``MM`` and ``dd``. The text is brought into ISO order and
+    cast, which takes a fraction of the time of a pattern parser."""
+
+    def iso(fmt: str) -> Column:
+        parts = [F.substring(text, fmt.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd")]
+        return text if fmt == "yyyy-MM-dd" else F.concat_ws("-", *parts)
+
+    # A guard's ``$`` also matches before a final line break.
+    return F.coalesce(*[F.when(text.rlike(rx) & (F.length(text) == len(fmt)), iso(fmt).try_cast("date")) for rx, fmt in layouts])
 
 
 def feed_period(c) -> Column:

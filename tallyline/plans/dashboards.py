@@ -82,8 +82,8 @@ def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     typed = spark.read.parquet(f"{landed}/typed_releases")
     cur = _current_feed(spark, root, feed or f"{store}/feed")
     sheets = read_table(spark, root, "sheet_cells")
-    checks = X.layout_report(sheets)
-    good = X.valid_cells(sheets)
+    checks = _land(X.layout_report(sheets), f"{landed}/layouts", spark)
+    good = X.valid_cells(sheets, checks)
     levels, growth = feeds.port_trade_levels_of(cur), feeds.port_trade_growth_of(cur)
     tables = {
         0: ("labour_force_levels", K.with_formats(releases.labour_force_levels_of(typed),
@@ -122,13 +122,14 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     The report on the inputs is published too. Inputs that cannot be used stay
     out; a slot that would be left without any input keeps its former table."""
     store = store or storage.work_dir(spark, "daily")
-    report = _land(inputs.check_daily_inputs(spark, root), f"{store}/landed/{storage.new_version()}/input_report", spark)
-    held = inputs.held_slots(report)
     cur = _current_feed(spark, root, feed or f"{store}/feed")
-    sheets = read_table(spark, root, "sheet_cells")
+    sheets, landed = read_table(spark, root, "sheet_cells"), f"{store}/landed/{storage.new_version()}"
+    layouts = _land(X.layout_report(sheets), f"{landed}/layouts", spark)
+    report = _land(inputs.check_daily_inputs(spark, root, cur, layouts), f"{landed}/input_report", spark)
+    held = inputs.held_slots(report)
     dated = report.where("source = 'history' and usable").select(F.col("item").alias("workbook"))
     histories = read_table(spark, root, "published_cells").join(dated, "workbook", "left_semi")
-    good = X.valid_cells(sheets)
+    good = X.valid_cells(sheets, layouts)
     tables = {
         0: ("confidence_indices", workbooks.confidence_series(good, "2021-01-01")),
         1: ("mobility_smoothed", K.with_formats(mobility.mobility_smoothed(spark, root), {"retail": "0%"})),
@@ -143,7 +144,7 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     if cells:
         published_slots = {n: K.read_slot(spark, slots, DAILY_WORKBOOK, n) for n in tables}
         _publish_as_cells(spark, published_slots, DAILY_WORKBOOK, f"{store}/cells")
-    published.refresh_patronage_history(spark, root, f"{store}/transport")
-    check_written = K.publish(spark, {0: X.layout_report(sheets), 1: report}, slots, CHECKS_WORKBOOK)
+    published.refresh_patronage_history(spark, root, f"{store}/transport", layouts)
+    check_written = K.publish(spark, {0: layouts, 1: report}, slots, CHECKS_WORKBOOK)
     manifest = _manifest(spark, DAILY_WORKBOOK, {n: name for n, (name, _) in tables.items()}, written)
     return manifest.unionByName(_manifest(spark, CHECKS_WORKBOOK, {0: "validate_workbooks", 1: "check_daily_inputs"}, check_written))

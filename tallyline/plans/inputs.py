@@ -22,11 +22,11 @@ from tallyline.sources.tables import read_table
 DEPENDENT_SLOTS = {"workbook": [0, 5], "mobility": [1], "feed": [2, 3], "card_spending": [4], "history": [5]}
 
 
-def _workbooks(cells: DataFrame) -> DataFrame:
+def _workbooks(cells: DataFrame, layouts: DataFrame | None) -> DataFrame:
     """Survey and patronage workbooks: usable when their layout is as expected."""
     header = F.when(F.col("file_name").contains("/patronage-"), 5).when(F.col("sheet_name") == "Confidence", 7)
     dates = cells.where((F.col("col_no") == 1) & (F.col("row_no") > header)).groupBy("file_name").agg(F.max(date_from_serial(X.cell_number())).alias("latest"))
-    kinds = X.layout_report(cells).where(F.col("kind").isin("confidence", "patronage"))
+    kinds = (X.layout_report(cells) if layouts is None else layouts).where(F.col("kind").isin("confidence", "patronage"))
     return kinds.join(dates, "file_name", "left").select(F.lit("workbook").alias("source"), F.col("file_name").alias("item"), F.col("layout_ok").alias("usable"), "latest")
 
 
@@ -44,12 +44,14 @@ def _card_files(lines: DataFrame) -> DataFrame:
     return _dated("card_spending", "file_name", every.unionByName(dated), F.col("date"))
 
 
-def _feeds(obs: DataFrame) -> DataFrame:
+def _feeds(obs: DataFrame, current: DataFrame | None) -> DataFrame:
     """Feed data sets by service. Records without a readable period count as landed, not as data."""
-    typed = O.typed_observations(obs.where(F.col("resource_id").isin("TRF01", "ARR02")))
-    current = O.reduce_current(typed.select(*O.CURRENT_COLUMNS))
-    period = F.when(F.col("value").isNotNull(), F.col("period"))
-    return _dated("feed", F.concat_ws(" ", "service", "resource_id"), current, period)
+    used, names = F.col("resource_id").isin("TRF01", "ARR02"), ["service", "resource_id"]
+    current = O.current_observations(obs.where(used)) if current is None else current.where(used)
+    every = obs.where(used).select(*names, F.lit(None).cast("date").alias("period"))
+    rows = every.unionByName(current.where(F.col("value").isNotNull()).select(*names, "period"))
+    latest = rows.groupBy(*names).agg(F.max("period").alias("period"))
+    return _dated("feed", F.concat_ws(" ", *names), latest, F.col("period"))
 
 
 def _histories(cells: DataFrame) -> DataFrame:
@@ -58,13 +60,15 @@ def _histories(cells: DataFrame) -> DataFrame:
     return _dated("history", "workbook", every.unionByName(P.history_table(cells).select("workbook", "date")), F.col("date"))
 
 
-def check_daily_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Every input of the daily refresh with whether it can be used and its latest date."""
+def check_daily_inputs(spark: SparkSession, root: str, current: DataFrame | None = None, layouts: DataFrame | None = None) -> DataFrame:
+    """Every input of the daily refresh with whether it can be used and its latest date.
+
+    ``current`` holds the current feed values and ``layouts`` the layout report of the workbooks, if they are at hand."""
     movement = read_table(spark, root, "mobility_daily")
     parts = [
-        _workbooks(read_table(spark, root, "sheet_cells")),
+        _workbooks(read_table(spark, root, "sheet_cells"), layouts),
         _dated("mobility", "country_region_code", movement, M.report_date("date")),
-        _feeds(read_table(spark, root, "observations")),
+        _feeds(read_table(spark, root, "observations"), current),
         _card_files(read_table(spark, root, "crosstab_lines")),
         _histories(read_table(spark, root, "published_cells")),
     ]

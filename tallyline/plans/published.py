@@ -108,11 +108,11 @@ def transit_patronage_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refreshed_history(read_table(spark, root, "sheet_cells"), _cells(spark, root))
 
 
-def refreshed_history_cells(spark: SparkSession, root: str) -> DataFrame:
+def refreshed_history_cells(spark: SparkSession, root: str, layouts: DataFrame | None = None) -> DataFrame:
     """Cells of the refreshed history slots: the ``2022`` column rewritten,
     every other column passed through unchanged. A slot whose workbook failed
     its layout check is passed through whole."""
-    good = X.valid_cells(read_table(spark, root, "sheet_cells"))
+    good = X.valid_cells(read_table(spark, root, "sheet_cells"), layouts)
     fresh = fresh_patronage(good, 2022).select("workbook").distinct()
     cells = _cells(spark, root)
     slot = cells.where(F.col("workbook").contains(TRANSPORT) & (F.col("sheet_no") == HISTORY_SLOT))
@@ -130,9 +130,9 @@ def refreshed_history_cells(spark: SparkSession, root: str) -> DataFrame:
     return kept.unionByName(new)
 
 
-def refresh_patronage_history(spark: SparkSession, root: str, store: str) -> None:
+def refresh_patronage_history(spark: SparkSession, root: str, store: str, layouts: DataFrame | None = None) -> None:
     """Publish the refreshed history slots to ``store`` as a new version."""
-    K.publish_cells(spark, refreshed_history_cells(spark, root), store)
+    K.publish_cells(spark, refreshed_history_cells(spark, root, layouts), store)
 
 
 def publish_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -7,11 +7,14 @@ journal exactly when its records are in the table. A stop loses nothing and
 repeats nothing, and merging a batch again changes nothing.
 
 The table is stored in buckets by series, so windows over series read it
-without a shuffle.
+without a shuffle. It also holds the values that the last merge replaced, from
+which the journal is counted, so records are shuffled and sorted once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,11 @@ JOURNAL_COLUMNS = [*BATCH, "n_rows", "bad_periods", *OUTCOMES]
 def read_current(spark: SparkSession, store: str) -> DataFrame | None:
     """The stored current values, or None before the first merge."""
     path = catalogue.current(spark, store).get("current")
-    return read_bucketed(spark, path, O.SERIES, "period") if path else None
+    if not path:
+        return None
+    table = read_bucketed(spark, path, O.SERIES)
+    # Tables of earlier releases hold current values only.
+    return (table.where("is_current") if "is_current" in table.columns else table).select(*O.CURRENT_COLUMNS)
 
 
 def read_journal(spark: SparkSession, store: str) -> DataFrame | None:
@@ -42,23 +49,35 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(*paths).dropDuplicates(["page_id", "rec_no"]) if paths else None
 
 
-def _outcomes(stored: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Per batch, how many series periods it inserted, changed or left as they were."""
-    best = F.struct("fetched_at", "value", "unit")
-    # Dealt out by series and period once: the window below runs in the same stage.
-    events = records.repartition(*O.KEY).groupBy(*O.KEY, "batch_date").agg(F.max(best).alias("best"))
+def _changes(stored: DataFrame | None, records: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The best record of every series period and batch, what it did to the value, and whether it is the current one.
+
+    Stored values come first and belong to no batch."""
+    rows = records.select(*O.CURRENT_COLUMNS, "batch_date")
     if stored is not None:
-        events = events.unionByName(stored.select(*O.KEY, F.lit(None).cast("date").alias("batch_date"), best.alias("best")))
-    so_far = Window.partitionBy(*O.KEY).orderBy(F.col("batch_date").asc_nulls_first())
+        rows = rows.unionByName(stored.select(*O.CURRENT_COLUMNS, F.lit(None).cast("date").alias("batch_date")))
+    # Dealt out by series once: all below runs in the same stage. Rows are sorted by a number made of the
+    # series' hash and the day, so texts are compared only where both are equal.
+    place = F.shiftleft(F.xxhash64(*O.SERIES), 20).bitwiseOR(F.unix_date("period").bitwiseAND(F.lit(2**20 - 1)))
+    rows = rows.repartition(buckets or O.partitions(records), *O.SERIES).withColumn("place", place)
+    events = rows.groupBy("place", *O.KEY, "batch_date").agg(F.max(F.struct("fetched_at", "value", "unit")).alias("best"))
+    so_far = Window.partitionBy("place", *O.KEY).orderBy(F.col("batch_date").asc_nulls_first())
     seen = events.withColumns({
         "before": F.max("best").over(so_far.rowsBetween(Window.unboundedPreceding, -1)),
-        "after": F.max("best").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    })
+        "is_current": F.lead(F.lit(1)).over(so_far).isNull(),
+    }).withColumn("after", F.greatest("before", "best"))
     # A record that an earlier part of the same batch brought has been counted already.
     other = F.to_date("before.fetched_at") != F.col("batch_date")
     differs = ~F.col("before.value").eqNullSafe(F.col("after.value"))
     outcome = F.when(F.col("before").isNull(), "inserted").when(other & differs, "changed").otherwise("unchanged")
-    seen = seen.where(F.col("batch_date").isNotNull()).withColumn("outcome", outcome)
+    return seen.select(*O.KEY, "after.value", "after.unit", "after.fetched_at", "batch_date", outcome.alias("outcome"), "is_current")
+
+
+def _outcomes(stored: DataFrame | None, records: DataFrame, buckets: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda changes: changes) -> DataFrame:
+    """Per batch, how many series periods it inserted, changed or left as they were.
+
+    ``keep`` may store the changes and return them as stored, so that they are found once."""
+    seen = keep(_changes(stored, records, buckets)).where(F.col("batch_date").isNotNull())
     return seen.groupBy(*BATCH).agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
 
 
@@ -81,7 +100,17 @@ def merge_batches(spark: SparkSession, obs: DataFrame, store: str, buckets: int
         records = O.typed_observations(obs)
     good = records.where(F.col("period").isNotNull()).select(*O.CURRENT_COLUMNS, "batch_date")
 
-    merged = landed.join(_outcomes(stored, good), BATCH, "left").fillna(0, OUTCOMES)
+    if buckets is None:
+        merged_rows = landed if journal is None else landed.unionByName(journal, allowMissingColumns=True)
+        buckets = O.partitions_for(spark, merged_rows.agg(F.sum("n_rows")).first()[0])
+    current = ""
+
+    def keep(changes: DataFrame) -> DataFrame:
+        nonlocal current
+        current = write_bucketed(changes, f"{store}/current", O.SERIES, buckets)
+        return spark.read.parquet(current)
+
+    merged = landed.join(_outcomes(stored, good, buckets, keep), BATCH, "left").fillna(0, OUTCOMES)
     if journal is not None:
         merged = merged.unionByName(journal)
     keys = F.max(F.col("inserted") + F.col("changed") + F.col("unchanged"))
@@ -91,11 +120,6 @@ def merge_batches(spark: SparkSession, obs: DataFrame, store: str, buckets: int
     )
     merged.select(*JOURNAL_COLUMNS).write.parquet(f"{store}/journal/version={version}")
     O.bad_period_rows(obs).write.parquet(f"{store}/quarantine/version={version}")
-    fresh = good.drop("batch_date")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Reduced in the buckets that the table is stored in, so it is shuffled once.
-    values = O.reduce_current(fresh if stored is None else stored.select(*O.CURRENT_COLUMNS).unionByName(fresh), [buckets, *O.SERIES])
-    current = write_bucketed(values, f"{store}/current", O.SERIES, "period", buckets)
     catalogue.switch(spark, store, {
         "current": current, "journal": f"{store}/journal/version={version}", f"quarantine/{version}": f"{store}/quarantine/version={version}",
     })

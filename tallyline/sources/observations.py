@@ -8,9 +8,10 @@ period, the record fetched last.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import feed_period
@@ -22,6 +23,9 @@ SERIES = ["service", "resource_id", "geo", "label1", "label2", "measure"]
 KEY = [*SERIES, "period"]
 CURRENT_COLUMNS = [*KEY, "value", "unit", "fetched_at"]
 
+# Records that one task sorts in memory, some 100 MB.
+PARTITION_ROWS = 400_000
+
 # Feed data sets by grain.
 DAILY = ["TRF01", "ARR02", "ELC05", "CRD06", "PED10"]
 WEEKLY = ["BEN03", "INC04", "FUL07"]
@@ -55,6 +59,11 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, records: int) -> int:
+    """Shuffle partitions for so many feed records: those of the session, or more, so that none gets many times ``PARTITION_ROWS``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(records / PARTITION_ROWS))
+
+
 def reduce_current(records: DataFrame, spread: Sequence[str | int] = KEY) -> DataFrame:
     """One row per series and period: latest ``fetched_at``, ties to the
     larger value with NULL lowest. Exact repeats collapse on the way.

@@ -151,8 +151,8 @@ def layout_report(cells: DataFrame) -> DataFrame:
     )
 
 
-def valid_cells(cells: DataFrame) -> DataFrame:
+def valid_cells(cells: DataFrame, report: DataFrame | None = None) -> DataFrame:
     """Cells of workbooks that pass their layout check; readers fed from this
-    never see a workbook whose layout changed."""
-    ok = layout_report(cells).where(F.col("layout_ok")).select("file_name")
+    never see a workbook whose layout changed. ``report`` is the layout report, if it is at hand."""
+    ok = (layout_report(cells) if report is None else report).where(F.col("layout_ok")).select("file_name")
     return cells.join(ok, "file_name", "left_semi")

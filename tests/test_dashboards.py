@@ -4,6 +4,7 @@ import tempfile
 
 from tallyline.plans import dashboards
 from tallyline.sinks import publish as K
+from tallyline.sources import sheets
 
 
 def test_weekly_refresh_publishes_sixteen_tables(spark, small_root):
@@ -37,3 +38,10 @@ def test_daily_refresh_as_cells(spark, small_root):
         assert in_slot.where(in_slot.row_no == 0).count() > 0
         data_rows = in_slot.where(in_slot.row_no > 0).select("row_no").distinct().count()
         assert data_rows <= rows
+
+
+def test_daily_refresh_checks_workbook_layouts_once(spark, small_root, monkeypatch):
+    reports, layout_report = [], sheets.layout_report
+    monkeypatch.setattr(sheets, "layout_report", lambda cells: reports.append(1) or layout_report(cells))
+    dashboards.daily_dashboard_refresh(spark, small_root, tempfile.mkdtemp(prefix="tallyline-dash-test-"))
+    assert len(reports) == 1

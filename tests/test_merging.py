@@ -64,6 +64,22 @@ def test_a_day_that_grows_is_merged_again(spark):
     assert {(r.label1, r.value) for r in merged.read_current(spark, store).collect()} == {("a", 2.0), ("b", 5.0), ("c", 1.0)}
 
 
+def test_records_are_sorted_once_for_the_journal_and_the_table(spark, small_root, monkeypatch):
+    obs, store, written = feeds._obs(spark, small_root), _store(), []
+    write = merged.write_bucketed
+    monkeypatch.setattr(merged, "write_bucketed", lambda df, *rest: written.append(df) or write(df, *rest))
+    monkeypatch.setattr(O, "PARTITION_ROWS", 400)
+    merged.merge_batches(spark, obs, store)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Sort [") == 1
+    # More records than fit the session's partitions are stored in more buckets.
+    path = catalogue.current(spark, store)["current"]
+    assert f"buckets={-(-obs.count() // 400)}/" in path
+    outcomes = spark.read.parquet(path).groupBy("outcome").count().collect()
+    journal = merged.read_journal(spark, store).agg(*[F.sum(o).alias(o) for o in merged.OUTCOMES]).first()
+    assert {r.outcome: r["count"] for r in outcomes} == {o: n for o, n in journal.asDict().items() if n}
+
+
 def test_windows_over_the_stored_table_need_no_shuffle(spark, small_root):
     store = _store()
     merged.merge_batches(spark, feeds._obs(spark, small_root), store, 4)
