@@ -161,14 +161,15 @@ def regional_activity_index(spark: SparkSession, root: str) -> DataFrame:
     return activity_index(_values(spark, root, INDEX_RESOURCES))
 
 
-def forecast(values: DataFrame, origin: dt.date) -> DataFrame:
+def forecast(values: DataFrame, origin: dt.date, partitions: int | None = None) -> DataFrame:
     """Values expected on each of the 28 days after ``origin``, with a range meant to hold 80% of them.
 
     A day is expected at the median of its weekday over 16 weeks, times the
     change that the season brought in the two years before. Only values at least
     28 days older are used, so the same rule also predicts the past half year as it
     would have been forecast; its errors there give the range. Series with
-    fewer than 730 rows are left out.
+    fewer than 730 rows are left out. ``partitions`` is the number to deal the series out to,
+    by default that of the session.
     """
     known = values.where(F.col("period") <= F.lit(origin)).select(*SERIES, "period", "value")
     ahead = F.explode(F.sequence(F.lit(origin + dt.timedelta(1)), F.lit(origin + dt.timedelta(FORECAST_DAYS))))
@@ -180,7 +181,8 @@ def forecast(values: DataFrame, origin: dt.date) -> DataFrame:
 
     years = range(1, PATTERN_YEARS + 1)
     # Dealt out by series once: all windows below run in the same stage.
-    rows = known.union(future).repartition(O.partitions(known), *SERIES).withColumns(
+    partitions = partitions or O.partitions_for(known.sparkSession, 0)
+    rows = known.union(future).repartition(partitions, *SERIES).withColumns(
         {"usual": usual(lag, lag + LEVEL_WEEKS - 1)}
         | {f"then_{y}": usual(52 * y - 3, 52 * y + 3) for y in years}
         | {f"before_{y}": usual(52 * y + lag, 52 * y + lag + LEVEL_WEEKS - 1) for y in years}
@@ -197,4 +199,5 @@ def forecast(values: DataFrame, origin: dt.date) -> DataFrame:
 
 def forecast_daily_series(spark: SparkSession, root: str, origin: dt.date = dt.date(2024, 8, 31)) -> DataFrame:
     """Every daily feed series four weeks ahead of ``origin``, with a likely range."""
-    return forecast(_values(spark, root, O.DAILY), origin)
+    records = read_table(spark, root, "observations").where(F.col("resource_id").isin(*O.DAILY))
+    return forecast(_values(spark, root, O.DAILY), origin, O.partitions(records))

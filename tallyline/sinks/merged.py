@@ -59,7 +59,7 @@ def _changes(stored: DataFrame | None, records: DataFrame, buckets: int | None =
     # Dealt out by series once: all below runs in the same stage. Rows are sorted by a number made of the
     # series' hash and the day, so texts are compared only where both are equal.
     place = F.shiftleft(F.xxhash64(*O.SERIES), 20).bitwiseOR(F.unix_date("period").bitwiseAND(F.lit(2**20 - 1)))
-    rows = rows.repartition(buckets or O.partitions(records), *O.SERIES).withColumn("place", place)
+    rows = rows.repartition(buckets or O.partitions_for(records.sparkSession, 0), *O.SERIES).withColumn("place", place)
     events = rows.groupBy("place", *O.KEY, "batch_date").agg(F.max(F.struct("fetched_at", "value", "unit")).alias("best"))
     so_far = Window.partitionBy("place", *O.KEY).orderBy(F.col("batch_date").asc_nulls_first())
     seen = events.withColumns({

@@ -51,12 +51,13 @@ def bad_period_rows(obs: DataFrame) -> DataFrame:
 
 
 def partitions(df: DataFrame) -> int:
-    """All shuffle partitions of the session.
+    """Shuffle partitions for landed feed records, which are counted for it.
 
     Feed records compress to a tenth or less, so partitions that Spark joins
     because their files are small need much memory once they are sorted. A
-    number that is asked for is kept."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number that is asked for is kept, and it grows with the records, so that the
+    memory of a task does not."""
+    return partitions_for(df.sparkSession, df.count())
 
 
 def partitions_for(spark: SparkSession, records: int) -> int:

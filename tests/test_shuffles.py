@@ -75,3 +75,10 @@ def test_forecasts_deal_out_their_rows_once(spark, small_root):
     lines = plan_of(activity.forecast_daily_series(spark, small_root))
     last = max(i for i, line in enumerate(lines) if "Window " in line)
     assert not any("Exchange " in line for line in lines[:last])
+
+
+@pytest.mark.parametrize("job", [activity.regional_activity_index, activity.forecast_daily_series, feeds.current_observations], ids=lambda job: job.__name__)
+def test_more_records_get_more_partitions(spark, small_root, monkeypatch, job):
+    monkeypatch.setattr(O, "PARTITION_ROWS", 100)
+    spreads = [line for line in plan_of(job(spark, small_root)) if "REPARTITION_BY_NUM" in line]
+    assert spreads and not any(", 8), REPARTITION_BY_NUM" in line for line in spreads)
