@@ -84,7 +84,8 @@ def weekly_dashboard_refresh(spark: SparkSession, root: str, store: str | None =
     sheets = read_table(spark, root, "sheet_cells")
     checks = _land(X.layout_report(sheets), f"{landed}/layouts", spark)
     good = X.valid_cells(sheets, checks)
-    levels, growth = feeds.port_trade_levels_of(cur), feeds.port_trade_growth_of(cur)
+    # Both directions are published from one pass over the ports.
+    levels, growth = (_land(f(cur), f"{landed}/{f.__name__}", spark) for f in (feeds.port_trade_levels_of, feeds.port_trade_growth_of))
     tables = {
         0: ("labour_force_levels", K.with_formats(releases.labour_force_levels_of(typed),
                                                   {"active_labour_force": "#,##0", "participation_rate": "0.0%"})),

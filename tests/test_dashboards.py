@@ -45,3 +45,15 @@ def test_daily_refresh_checks_workbook_layouts_once(spark, small_root, monkeypat
     monkeypatch.setattr(sheets, "layout_report", lambda cells: reports.append(1) or layout_report(cells))
     dashboards.daily_dashboard_refresh(spark, small_root, tempfile.mkdtemp(prefix="tallyline-dash-test-"))
     assert len(reports) == 1
+
+
+def test_weekly_port_slots_are_read_from_one_pass(spark, small_root, monkeypatch):
+    read, publish = [], K.publish
+
+    def seen(spark, tables, *rest):
+        read.extend(tables[n].inputFiles() for n in (11, 12, 13, 14) if n in tables)
+        return publish(spark, {n: tables[n] for n in (11, 12, 13, 14) if n in tables} or tables, *rest)
+
+    monkeypatch.setattr(K, "publish", seen)
+    dashboards.weekly_dashboard_refresh(spark, small_root, tempfile.mkdtemp(prefix="tallyline-dash-test-"))
+    assert len(read) == 4 and all(files and all("/port_trade_" in f for f in files) for files in read)
